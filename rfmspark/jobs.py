@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from . import config as C
 from .operators.latest import merge_order_feed
-from .plans import channels, coupons, model, overview, retention, segments
-from .sources import tables
+from .plans import campaigns, channels, coupons, model, overview, retention, segments, strategy
+from .sources import sinks, tables
 
 CURRENT_ORDER_COLUMNS = [
     "order_id", "record_id", "order_date", "customer_id", "product", "quantity", "unit_price",
@@ -202,3 +202,103 @@ def winback_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_action_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.retention_action_list(build_model(spark, data_dir).segments)
+
+
+# --- strategy -----------------------------------------------------------
+
+def revenue_uplift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    segs = build_model(spark, data_dir).segments
+    return strategy.revenue_uplift(segs, tables.read_uplift_plan(spark, data_dir))
+
+
+def combined_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strategy.combined_impact(revenue_uplift_job(spark, data_dir))
+
+
+def product_affinity_job(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
+    return strategy.product_affinity(*_segments_and_orders(spark, data_dir), k=k)
+
+
+def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strategy.top_products_by_segment(*_segments_and_orders(spark, data_dir))
+
+
+def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = current_orders(spark, data_dir)
+    before = model.rfm_snapshot(orders, C.SNAPSHOT_AS_OF)
+    after = model.RfmModel(orders, C.AS_OF).segments
+    return strategy.segment_migration(before, after)
+
+
+def customer_360_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The wide customer table, written for the CRM and returned."""
+    segs, orders = _segments_and_orders(spark, data_dir)
+    table = strategy.customer_360(
+        segs,
+        orders,
+        model.loyalty_tiers(segs, C.LOYALTY_TIERS),
+        strategy.product_affinity(segs, orders, k=1),
+    )
+    path = sinks.write_table(table, sinks.output_path(spark, "customer_360", out_dir))
+    return spark.read.parquet(path)
+
+
+# --- campaigns ----------------------------------------------------------
+
+def campaign_schedule_job(spark: SparkSession, data_dir: str, start: dt.date = C.CAMPAIGN_START) -> DataFrame:
+    segs = build_model(spark, data_dir).segments
+    return campaigns.campaign_schedule(segs, tables.read_campaign_steps(spark, data_dir), start)
+
+
+def demote_non_responders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    segs = build_model(spark, data_dir).segments
+    out = campaigns.demote_non_responders(segs, tables.read_responses(spark, data_dir))
+    return out.select("customerid", "segment", "newsegment")
+
+
+def suppression_list_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    segs = build_model(spark, data_dir).segments
+    return campaigns.suppression_list(segs, tables.read_responses(spark, data_dir))
+
+
+def winback_cycle_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply a win-back cycle: write the updated segment table and the
+    suppression list, and return the updated table."""
+    segs = build_model(spark, data_dir).segments
+    responses = tables.read_responses(spark, data_dir)
+    updated = campaigns.winback_cycle(segs, responses)
+    path = sinks.write_table(updated, sinks.output_path(spark, "winback_segments", out_dir))
+    sinks.write_table(
+        campaigns.suppression_list(segs, responses), sinks.output_path(spark, "suppression_list", out_dir)
+    )
+    return spark.read.parquet(path)
+
+
+def ab_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = model.rfm_snapshot(current_orders(spark, data_dir), C.SNAPSHOT_AS_OF)
+    return campaigns.ab_assignment(snapshot, tables.read_ab_arms(spark, data_dir), C.AB_SALT)
+
+
+def ab_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = current_orders(spark, data_dir)
+    arms = tables.read_ab_arms(spark, data_dir)
+    assignment = campaigns.ab_assignment(model.rfm_snapshot(orders, C.SNAPSHOT_AS_OF), arms, C.AB_SALT)
+    return campaigns.ab_readout(assignment, orders, arms, C.FOLLOW_UP)
+
+
+def response_funnel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return campaigns.response_funnel(tables.read_responses(spark, data_dir))
+
+
+def campaign_audience_build_job(spark: SparkSession, data_dir: str, start: dt.date = C.CAMPAIGN_START,
+                                out_dir: str | None = None) -> DataFrame:
+    """Build the campaign audience and write it, partitioned by contact date,
+    under a folder per campaign start (a rerun replaces that start's audience)."""
+    segs = build_model(spark, data_dir).segments
+    schedule = campaigns.campaign_schedule(segs, tables.read_campaign_steps(spark, data_dir), start)
+    audience = campaigns.campaign_audience(schedule, tables.read_coupon_policy(spark, data_dir))
+    path = sinks.output_path(spark, f"campaign_audience/start={start.isoformat()}", out_dir)
+    sinks.write_table(audience, path, partition_by=["contactdate"])
+    return spark.read.parquet(path).select(
+        "customerid", "segment", "step", "contactdate", "offer", "couponcodes"
+    )
