@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from . import config as C
 from .operators.latest import merge_order_feed
-from .plans import campaigns, channels, coupons, model, overview, retention, segments, strategy
-from .sources import sinks, tables
+from .operators.materialize import materialize
+from .plans import campaigns, channels, coupons, model, overview, retention, segments, strategy, unified
+from .sources import csv_exports, sinks, tables
 
 CURRENT_ORDER_COLUMNS = [
     "order_id", "record_id", "order_date", "customer_id", "product", "quantity", "unit_price",
@@ -302,3 +303,50 @@ def campaign_audience_build_job(spark: SparkSession, data_dir: str, start: dt.da
     return spark.read.parquet(path).select(
         "customerid", "segment", "step", "contactdate", "offer", "couponcodes"
     )
+
+
+# --- marketplace exports and the unified order table -------------------------
+
+def _validated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_exports.validate(csv_exports.parse_lines(tables.read_csv_lines(spark, data_dir)))
+
+
+def marketplace_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid marketplace orders, one per order id."""
+    return csv_exports.valid_orders(_validated_lines(spark, data_dir))
+
+
+def ingest_order_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse and validate the marketplace exports once; write the valid
+    orders and the quarantine, and return the valid orders."""
+    validated = materialize(_validated_lines(spark, data_dir))
+    sinks.write_table(csv_exports.quarantine(validated), sinks.output_path(spark, "order_csv_quarantine", out_dir))
+    path = sinks.write_table(
+        csv_exports.valid_orders(validated), sinks.output_path(spark, "marketplace_orders", out_dir)
+    )
+    return spark.read.parquet(path).select(*csv_exports.ORDER_COLUMNS)
+
+
+def order_csv_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return csv_exports.quarantine(_validated_lines(spark, data_dir))
+
+
+def unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unified.unify_order_sources(current_orders(spark, data_dir), marketplace_orders(spark, data_dir))
+
+
+def unify_order_sources_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unified clean order table and return it."""
+    path = sinks.write_table(unified_orders(spark, data_dir), sinks.output_path(spark, "unified_orders", out_dir))
+    return spark.read.parquet(path).select(*unified.UNIFIED_COLUMNS)
+
+
+def rfm_segments_all_sources_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> DataFrame:
+    orders = unified_orders(spark, data_dir)
+    m = model.RfmModel(orders, as_of, customer="customerid", date="date", price="totalprice")
+    return m.segments
+
+
+def order_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = tables.read_feed(spark, data_dir)
+    return unified.order_quality_report(feed, merge_order_feed(feed))
