@@ -19,6 +19,7 @@ from .operators.latest import merge_order_feed
 from .operators.materialize import materialize
 from .plans import campaigns, channels, coupons, model, overview, retention, segments, strategy, unified
 from .sources import csv_exports, sinks, tables
+from .streaming import order_feed
 
 CURRENT_ORDER_COLUMNS = [
     "order_id", "record_id", "order_date", "customer_id", "product", "quantity", "unit_price",
@@ -350,3 +351,51 @@ def rfm_segments_all_sources_job(spark: SparkSession, data_dir: str, as_of: dt.d
 def order_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = tables.read_feed(spark, data_dir)
     return unified.order_quality_report(feed, merge_order_feed(feed))
+
+
+# --- incremental and streaming ------------------------------------------------
+
+def stream_order_feed_merge_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Consume the order feed as a stream into the current-orders state and
+    return the current-orders table."""
+    source = tables.table_path(data_dir, "web_orders")
+    state = state or order_feed.state_folder(spark, "order_feed", source)
+    order_feed.run_order_feed_stream(spark, source, state)
+    return order_feed.current_orders(spark, state)
+
+
+def stream_rfm_base_job(spark: SparkSession, data_dir: str, state: str | None = None,
+                        as_of: dt.date = C.AS_OF) -> DataFrame:
+    """Consume the order feed as a stream and return the per-customer totals."""
+    source = tables.table_path(data_dir, "web_orders")
+    state = state or order_feed.state_folder(spark, "order_feed", source)
+    order_feed.run_order_feed_stream(spark, source, state)
+    return order_feed.customer_base(spark, state, as_of)
+
+
+def stream_daily_revenue_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Consume the order feed as a stream and return orders and revenue per day."""
+    source = tables.table_path(data_dir, "web_orders")
+    state = state or order_feed.state_folder(spark, "order_feed", source)
+    order_feed.run_order_feed_stream(spark, source, state)
+    return order_feed.daily_revenue(spark, state)
+
+
+def stream_campaign_responders_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Consume campaign responses as a stream and return the live counts."""
+    source = tables.table_path(data_dir, "campaign_responses")
+    state = state or order_feed.state_folder(spark, "responses", source)
+    order_feed.run_response_stream(spark, source, state)
+    return order_feed.response_counts(spark, state)
+
+
+def rfm_base_incremental_job(spark: SparkSession, data_dir: str, state: str | None = None,
+                             cutoff=C.INCREMENTAL_CUTOFF, as_of: dt.date = C.AS_OF) -> DataFrame:
+    """Build the base from the records produced before ``cutoff``, then fold
+    in the remaining records as a second run, and return the updated base."""
+    feed = tables.read_feed(spark, data_dir)
+    source = tables.table_path(data_dir, "web_orders")
+    state = state or order_feed.state_folder(spark, "incremental", source)
+    order_feed.fold_order_records(spark, feed.where(F.col("updated_at") < F.lit(cutoff)), state, 0)
+    order_feed.fold_order_records(spark, feed.where(F.col("updated_at") >= F.lit(cutoff)), state, 1)
+    return order_feed.customer_base(spark, state, as_of)
