@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from . import config as C
 from .operators.latest import merge_order_feed
 from .operators.materialize import materialize
-from .plans import campaigns, channels, coupons, model, overview, retention, segments, strategy, unified
+from .plans import (
+    approx, campaigns, channels, coupons, history, model, overview, retention, segments, strategy, unified,
+)
 from .sources import csv_exports, sinks, tables
 from .streaming import order_feed
 
@@ -399,3 +401,112 @@ def rfm_base_incremental_job(spark: SparkSession, data_dir: str, state: str | No
     order_feed.fold_order_records(spark, feed.where(F.col("updated_at") < F.lit(cutoff)), state, 0)
     order_feed.fold_order_records(spark, feed.where(F.col("updated_at") >= F.lit(cutoff)), state, 1)
     return order_feed.customer_base(spark, state, as_of)
+
+
+# --- history ------------------------------------------------------------
+
+def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_history(history.month_base(current_orders(spark, data_dir)))
+
+
+def rfm_monthly_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the month-end history partitioned by month end and return it."""
+    path = sinks.write_table(
+        monthly_history(spark, data_dir), sinks.output_path(spark, "rfm_monthly_history", out_dir),
+        partition_by=["monthend"],
+    )
+    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+
+
+def segment_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.segment_transitions(materialize(monthly_history(spark, data_dir)))
+
+
+# --- approximate and learned variants -----------------------------------------
+
+def approx_spend_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_spend_percentiles(build_model(spark, data_dir).segments)
+
+
+def approx_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_rfm_scores(model.rfm_base(current_orders(spark, data_dir)))
+
+
+def rfm_kmeans_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.rfm_kmeans_segments(model.rfm_base(current_orders(spark, data_dir)))
+
+
+# --- whole-model jobs ---------------------------------------------------
+
+EXPORTED_REPORTS = (
+    "rfm_segments", "segment_overview", "segment_revenue", "segment_efficiency", "revenue_at_risk",
+    "winback_list", "retention_action_list", "winback_potential",
+)
+
+
+def export_segment_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the segment table (partitioned by segment) and the decision
+    reports as Parquet folders; return a manifest of rows and columns."""
+    segs = materialize(build_model(spark, data_dir).segments)
+    reports = {
+        "rfm_segments": segs,
+        "segment_overview": segments.segment_overview(segs),
+        "segment_revenue": segments.segment_revenue(segs),
+        "segment_efficiency": segments.segment_efficiency(segs),
+        "revenue_at_risk": segments.revenue_at_risk(segs),
+        "winback_list": retention.winback_list(segs),
+        "retention_action_list": retention.retention_action_list(segs),
+        "winback_potential": segments.winback_potential(segs),
+    }
+    root = out_dir or sinks.output_path(spark, "segment_reports")
+    manifest = []
+    for name in EXPORTED_REPORTS:
+        df = reports[name]
+        path = f"{root}/{name}"
+        sinks.write_report(df, path, partition_by=["segment"] if name == "rfm_segments" else None)
+        manifest.append((name, spark.read.parquet(path).count(), len(df.columns)))
+    return spark.createDataFrame(manifest, "report string, rows bigint, columns int")
+
+
+def register_model_views(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> None:
+    """Publish rfmbase, rfmscores and rfmsegments as SQL views that re-read
+    the order feed each time they are queried."""
+    spark.read.parquet(tables.table_path(data_dir, "web_orders")).createOrReplaceTempView("_rfm_feed")
+    spark.sql(
+        "CREATE OR REPLACE TEMP VIEW web_orders_current AS "
+        "SELECT * EXCEPT (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
+        "ORDER BY updated_at DESC, record_id DESC) AS _rn FROM _rfm_feed) WHERE _rn = 1"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMP VIEW rfmbase AS SELECT customer_id AS customerid, "
+        "max(order_date) AS lastorderdate, count(1) AS frequency, "
+        "CAST(sum(total_price) AS DECIMAL(18,2)) AS monetary, "
+        f"CAST(datediff(DATE '{as_of.isoformat()}', max(order_date)) AS INT) AS recencydays "
+        "FROM web_orders_current GROUP BY customer_id"
+    )
+    order = "ASC NULLS LAST, customerid ASC NULLS LAST"
+    spark.sql(
+        "CREATE OR REPLACE TEMP VIEW rfmscores AS SELECT customerid, lastorderdate, recencydays, frequency, "
+        f"monetary, CAST(5 - ntile(4) OVER (ORDER BY recencydays {order}) AS INT) AS rscore, "
+        f"CAST(ntile(4) OVER (ORDER BY frequency {order}) AS INT) AS fscore, "
+        f"CAST(ntile(4) OVER (ORDER BY monetary {order}) AS INT) AS mscore FROM rfmbase"
+    )
+    from .functions.bands import band_at_least_sql
+
+    spark.sql(
+        "CREATE OR REPLACE TEMP VIEW rfmsegments AS SELECT *, "
+        f"{band_at_least_sql('rfmtotalscore', C.SEGMENT_RULES, 'label')} AS segment, "
+        f"{band_at_least_sql('rfmtotalscore', C.SEGMENT_RULES, 'action')} AS recommendedaction "
+        "FROM (SELECT *, CAST(rscore + fscore + mscore AS INT) AS rfmtotalscore FROM rfmscores)"
+    )
+
+
+def rfm_segment_build_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF,
+                          out_dir: str | None = None) -> DataFrame:
+    """The whole scoring job: merge the feed, score and segment every
+    customer with the distributed tiling, write the segment table and publish
+    the model views.  Returns the written segment table."""
+    segs = build_model(spark, data_dir, as_of).segments
+    path = sinks.write_table(segs, sinks.output_path(spark, "rfm_segments", out_dir))
+    register_model_views(spark, data_dir, as_of)
+    return spark.read.parquet(path).select(*model.SEGMENT_COLUMNS)

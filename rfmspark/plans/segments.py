@@ -212,3 +212,23 @@ FROM (SELECT segment, count(customerid) AS customers,
              {_r('sum(CASE WHEN frequency >= 2 THEN 1 ELSE 0 END) * 100', 'count(*)', 2, 5)} AS repeatratepct
       FROM rfm_base) r
 """
+
+
+def _count_sql(sql: str) -> str:
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+EXPORT_SEGMENT_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST({_count_sql(sql)} AS BIGINT) AS rows, CAST({cols} AS INTEGER) AS columns"
+    for name, sql, cols in [
+        ("rfm_segments", MODEL_SQL + " SELECT * FROM rfm_segments", 11),
+        ("segment_overview", SEGMENT_OVERVIEW_SQL, 7),
+        ("segment_revenue", SEGMENT_REVENUE_SQL, 7),
+        ("segment_efficiency", SEGMENT_EFFICIENCY_SQL, 5),
+        ("revenue_at_risk", REVENUE_AT_RISK_SQL, 5),
+        ("winback_list", MODEL_SQL + " SELECT * FROM rfm_segments WHERE segment = 'At Risk' LIMIT 25", 11),
+        ("retention_action_list",
+         MODEL_SQL + " SELECT * FROM rfm_segments WHERE segment IN ('Champion', 'Loyal', 'At Risk')", 6),
+        ("winback_potential", WINBACK_POTENTIAL_SQL, 6),
+    ]
+)
