@@ -4,46 +4,28 @@ A DataFrame that later steps scan many times (the customer base during
 scoring, the monthly snapshots) is checkpointed into the cluster's shared
 checkpoint folder: the lineage is cut, so a lost executor costs a re-read of
 the written files instead of a recomputation of the whole feed merge.  The
-folder is the session's ``spark.checkpoint.dir``; this module never invents
-one.
+folder is the session's ``spark.checkpoint.dir`` or, where that is unset, a
+folder beside the tables in the session's warehouse, which is shared as well.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext.getCheckpointDir()
-    return None
-
-
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; jobs that write state fail without one."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder on shared storage "
-            "that every executor and the driver can reach"
-        )
-    return folder
+    """The shared folder for checkpoints and for tables that jobs write."""
+    if not spark.sparkContext.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once and return a DataFrame that reads it back.
+    """Write ``df`` once to the shared folder and return a DataFrame that reads it back.
 
-    Uses a reliable checkpoint when the session has a checkpoint folder and
-    falls back to a memory-and-disk cache otherwise.  The checkpoint keeps the
-    input's partitioning, so a later join on the same key needs no shuffle.
+    The checkpoint keeps the input's partitioning, so a later join on the same
+    key needs no shuffle.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    require_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
