@@ -7,16 +7,30 @@ it agrees with best, and tokens that differ become variable fields.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rfmspark.operators.materialize import materialize
 
-FIELD = "<*>"
+#: A token with a digit is a variable field; this stands for it.
+FIELD = b"\0"
+WITH_DIGIT = re.compile(rb"\S*\d\S*")
+PLACE = "doc_id long, named_id string, text_key long, line int, leaf long"
+
+
+def line_tokens(line: bytes) -> list[bytes]:
+    return (WITH_DIGIT.sub(FIELD, line) if WITH_DIGIT.search(line) else line).split()
+
+
+def signed_hash(text: bytes) -> int:
+    value = xxhash.xxh64_intdigest(text)
+    return value - (value >> 63 << 64)
 
 
 class Leaf:
@@ -54,6 +68,27 @@ def _templates(batches: Iterator[pa.RecordBatch], alike: float) -> Iterator[pa.R
         yield pa.RecordBatch.from_arrays([batch.column("line_key"), pa.array(names, pa.int64())], names=["line_key", "template"])
 
 
+def _parse(batches: Iterator[pa.RecordBatch], depth: int, with_tokens: bool) -> Iterator[pa.RecordBatch]:
+    """Lines and their leaves: of whole texts or, with their tokens, those numbered in ``busy``."""
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int32(), pa.int64()] + [pa.int64(), pa.list_(pa.int64())] * with_tokens
+    names = ["doc_id", "named_id", "text_key", "line", "leaf"] + ["line_key", "tokens"] * with_tokens
+    for batch in batches:
+        rows = []
+        keys = [batch.column(c).to_pylist() for c in ("doc_id", "named_id", "text_key")]
+        wanted = batch.column("busy").to_pylist() if with_tokens else [None] * batch.num_rows
+        for *key, text, busy in zip(*keys, batch.column("text"), wanted, strict=True):
+            lines = (text.as_py() or "").encode("utf-8", "replace").split(b"\n")
+            for number in busy if with_tokens else range(len(lines)):
+                if words := line_tokens(lines[number]):
+                    leaf = signed_hash(b"%d " % len(words) + b" ".join(words[:depth]))
+                    row = (*key, number, leaf)
+                    if with_tokens:
+                        row += signed_hash(b" ".join(words)), [0 if w == FIELD else signed_hash(w) for w in words]
+                    rows.append(row)
+        columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=names)
+
+
 def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, depth: int = 4, alike: float = 0.8) -> DataFrame:
     """The documents without lines whose template recurs in ``least_documents`` documents or more.
 
@@ -68,26 +103,31 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, depth: int =
     Documents are told apart by doc_id and text; rows that agree in both are
     one document.
     """
-    keyed = docs.withColumns({
+    own = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    hidden = {c: f"own_{k}" for k, c in enumerate(own) if c not in ("doc_id", "text")}
+    keyed = docs.select(own).withColumnsRenamed(hidden).withColumns({
         "text_key": F.xxhash64("text"), "named_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")),
     })
-    place = F.struct("doc_id", "text_key", "line").alias("place")
-    lines = (
-        keyed.select(F.col("doc_id").cast("long"), "named_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "body"))
-        .withColumn("words", F.filter(F.split("body", r"\s+"), lambda w: w != ""))
-        .filter(F.size("words") > 0)
-        .withColumn("tokens", F.transform("words", lambda w: F.when(w.rlike(r"\d"), F.lit(0).cast("long")).otherwise(F.xxhash64(w))))
-        .select(place, "named_id", "text_key", "tokens", F.xxhash64("tokens").alias("line_key"))
+    lines = keyed.select(F.col("doc_id").cast("long"), "named_id", "text_key", "text").mapInArrow(
+        lambda batches: _parse(batches, depth, False), PLACE
+    )
+    # Lines of one template share a leaf, so a leaf with fewer lines holds none that recurs.
+    crowded = lines.groupBy("leaf").count().filter(F.col("count") >= least_documents).select("leaf")
+    busy = materialize(
+        lines.join(crowded, "leaf", "left_semi").groupBy("named_id", "text_key").agg(F.collect_set("line").alias("busy"))
+    )
+    parsed = keyed.join(busy, ["named_id", "text_key"]).mapInArrow(
+        lambda batches: _parse(batches, depth, True), PLACE + ", line_key long, tokens array<long>"
     )
-    places = materialize(lines.select("place", "named_id", "text_key", "line_key"))
-    leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    distinct = lines.select("line_key", "tokens").distinct().withColumn("leaf", leaf)
     templates = (
-        distinct.repartition("leaf")
+        parsed.select("leaf", "line_key", "tokens").dropDuplicates(["leaf", "line_key"])
+        .repartition("leaf")
         .sortWithinPartitions("leaf", "line_key")
         .mapInArrow(lambda batches: _templates(batches, alike), "line_key long, template long")
     )
-    named = places.join(templates, "line_key").select("place", "named_id", "text_key", "template")
+    place = F.struct("doc_id", "text_key", "line").alias("place")
+    named = parsed.select(place, "named_id", "text_key", "line_key").join(templates, "line_key")
+    named = materialize(named.select("place", "named_id", "text_key", "template"))
     recurring = (
         named.groupBy("template", "named_id", "text_key")
         .agg(F.min("place").alias("place"))
@@ -103,14 +143,13 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, depth: int =
     )
     kept = F.filter(F.split("text", "\n"), lambda x, k: ~F.array_contains("dropped", k))
     return (
-        keyed.drop("n_lines", "n_dropped", "dropped")
-        .join(dropped, ["named_id", "text_key"], "left")
+        keyed.join(dropped, ["named_id", "text_key"], "left")
         .withColumns({
             "n_lines": F.coalesce(F.size(F.split("text", "\n")), F.lit(0)),
             "n_dropped": F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")),
             "text": F.when(F.col("dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
         })
-        .select([c for c in docs.columns if c not in ("n_lines", "n_dropped")] + ["n_lines", "n_dropped"])
+        .select(*[F.col(hidden.get(c, c)).alias(c) for c in own], "n_lines", "n_dropped")
     )
 
 
