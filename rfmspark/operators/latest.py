@@ -23,11 +23,12 @@ def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
     Rows that tie on the whole ``order`` tuple must be identical (repeated
     deliveries); any of them is then the same answer.  NULL key values form
-    their own group.  Columns and their order are kept.
+    their own group.  Columns and their order are kept.  Each column is picked
+    on its own, so those that a query doesn't use are never read.
     """
-    cols = df.columns
-    picked = F.max_by(F.struct(*cols), F.struct(*order)).alias("_latest")
-    return df.groupBy(*key).agg(picked).select("_latest.*").select(*cols)
+    latest = F.struct(*order)
+    picked = [F.max_by(c, latest).alias(c) for c in df.columns if c not in key]
+    return df.groupBy(*key).agg(*picked).select(*df.columns)
 
 
 def merge_order_feed(feed: DataFrame) -> DataFrame:

@@ -1,338 +1,50 @@
-"""Exact equal-count tiles (SQL ``NTILE``) without a global window.
+"""Equal-count tiles over all rows, without a window that holds them in one task.
 
-``ntile(k).over(Window.orderBy(...))`` moves every row into one partition, so
-it cannot run on a large customer table.  A tile only depends on where a row
-sorts relative to the ``k - 1`` tile boundaries, so it is enough to find the
-rows that sit exactly at the boundary positions; each row's tile is then a
-plain comparison with those few keys, evaluated in place with no shuffle.
-
-The boundary rows are found by a distributed selection, for every metric (and
-every group of an optional grouping column) at once:
-
-1. One aggregation counts rows, non-NULL values and (approximately) distinct
-   values.
-2. Where a metric has at most ``collect_limit`` distinct values, its value
-   histogram (value, count) is fetched as a bounded summary and the boundary
-   values are read off its prefix sums.  Otherwise a value bracket around
-   each boundary position is narrowed with ``percentile_approx`` and exact
-   conditional counts until it is small enough to fetch.
-3. Ties on the metric are split by the row id (ascending, NULL last) with the
-   same selection on the id inside the boundary's tie group.
-
-Only counts and boundary keys reach the driver, never rows in proportion to
-the data.  The approximate sketches only decide how fast a bracket shrinks,
-never the result.  Sort order throughout: ascending, NULL after every value.
+The rows are sorted across partitions by metric and id. A row's place is its
+place in its partition plus the sizes of the partitions before it, and the place
+alone gives the tile. Only the partitions' sizes reach Spark's driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numeric import sql_literal
-
-COLLECT_LIMIT = 20_000
-HISTOGRAM_ROWS_PER_JOB = 400_000
-ACCURACY = 10_000
-MAX_PASSES = 40
-
-
-def tile_starts(n: int, buckets: int) -> list[int]:
-    """Zero-based first positions of tiles 2..k that exist among ``n`` rows.
-
-    With ``q = n div k`` and ``r = n mod k`` the first ``r`` tiles hold
-    ``q + 1`` rows and the rest ``q``; when ``n < k`` only tiles 1..n exist.
-    """
-    q, r = divmod(n, buckets)
-    starts = []
-    for j in range(1, buckets):
-        s = j * q + min(j, r)
-        if s < n and (not starts or s > starts[-1]):
-            starts.append(s)
-    return starts
-
-
-def tile_of_position(p: int, n: int, buckets: int) -> int:
-    """NTILE tile (1-based) of zero-based position ``p`` among ``n`` rows."""
-    q, r = divmod(n, buckets)
-    if p < r * (q + 1):
-        return p // (q + 1) + 1
-    return r + (p - r * (q + 1)) // q + 1
-
-
-def _sort_key(value):
-    """Python ordering of collected values with NULL last."""
-    return (value is None, value if value is not None else 0)
-
-
-@dataclass(eq=False)
-class _Request:
-    """Find the value at ``rank`` of ``column`` among the rows of ``subset``.
-
-    ``size`` and ``nonnull`` are the subset's row and non-NULL counts,
-    ``distinct`` an estimate of its distinct non-NULL values.
-    """
-
-    subset: str
-    column: str
-    rank: int
-    size: int
-    nonnull: int
-    distinct: int
-    lo: object = None
-    hi: object = None
-    below_lo: int = 0
-    end: int = 0
-    result: tuple | None = field(default=None)
-    nulls_in_histogram: bool = False
-
-    def bracket(self) -> str:
-        """SQL condition selecting the subset's rows inside the open bracket."""
-        col = f"`{self.column}`"
-        if self.nulls_in_histogram:
-            return f"({self.subset})"
-        cond = f"({self.subset}) AND {col} IS NOT NULL"
-        if self.lo is not None:
-            cond += f" AND {col} > {sql_literal(self.lo)}"
-        if self.hi is not None:
-            cond += f" AND {col} < {sql_literal(self.hi)}"
-        return cond
-
-
-def _pick(req: _Request, counts: list[tuple]) -> None:
-    below = req.below_lo
-    for value, count in sorted(counts, key=lambda vc: _sort_key(vc[0])):
-        if below <= req.rank < below + count:
-            req.result = (value, below, count)
-            return
-        below += count
-    raise RuntimeError("tile boundary search lost its bracket")
-
-
-def _histograms(df: DataFrame, requests: list[_Request]) -> None:
-    """Fetch each request's bracket histogram in one job and resolve it.
-
-    Requests that share a subset and column share one histogram.
-    """
-    shared: dict[tuple, list[_Request]] = {}
-    for req in requests:
-        shared.setdefault((req.bracket(), req.column), []).append(req)
-    parts = []
-    keys = list(shared)
-    for i, key in enumerate(keys):
-        first = shared[key][0]
-        parts.append(
-            df.where(first.bracket()).selectExpr(f"{i} AS _h", f"`{first.column}` AS _v")
-        )
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.union(part)
-    rows = union.groupBy("_h", "_v").count().collect()
-    by_key: dict[int, list[tuple]] = {}
-    for row in rows:
-        by_key.setdefault(row["_h"], []).append((row["_v"], row["count"]))
-    for i, key in enumerate(keys):
-        for req in shared[key]:
-            _pick(req, by_key.get(i, []))
-
-
-def _narrow(df: DataFrame, requests: list[_Request]) -> None:
-    """Shrink each bracket around its rank: approximate quantiles give
-    candidate values, exact conditional counts place them."""
-    delta = 2.0 / ACCURACY
-    aggs = []
-    for i, req in enumerate(requests):
-        inside = req.end - req.below_lo
-        f = (req.rank - req.below_lo + 0.5) / inside
-        fracs = sorted({max(0.0, min(1.0, x)) for x in (f - delta, f, f + delta)})
-        fracs_sql = ", ".join(repr(f) for f in fracs)
-        aggs.append(
-            f"percentile_approx(CASE WHEN {req.bracket()} THEN `{req.column}` END, "
-            f"array({fracs_sql}), {ACCURACY}) AS p{i}"
-        )
-    row = df.agg(*[F.expr(a) for a in aggs]).collect()[0]
-    candidates = [sorted({c for c in (row[f"p{i}"] or []) if c is not None}) for i in range(len(requests))]
-    aggs = []
-    for i, req in enumerate(requests):
-        col = f"`{req.column}`"
-        for j, c in enumerate(candidates[i]):
-            lit = sql_literal(c)
-            aggs.append(f"count(CASE WHEN {req.bracket()} AND {col} < {lit} THEN 1 END) AS lt{i}_{j}")
-            aggs.append(f"count(CASE WHEN {req.bracket()} AND {col} <= {lit} THEN 1 END) AS le{i}_{j}")
-    if not aggs:
-        return
-    row = df.agg(*[F.expr(a) for a in aggs]).collect()[0]
-    for i, req in enumerate(requests):
-        placed = []
-        for j, c in enumerate(candidates[i]):
-            placed.append((c, req.below_lo + row[f"lt{i}_{j}"], req.below_lo + row[f"le{i}_{j}"]))
-        for c, below, upto in placed:
-            if below <= req.rank < upto:
-                req.result = (c, below, upto - below)
-                break
-        if req.result is not None:
-            continue
-        for c, below, upto in placed:
-            if upto <= req.rank and upto >= req.below_lo:
-                req.lo, req.below_lo = c, upto
-            if below > req.rank and below <= req.end:
-                req.hi, req.end = c, below
+from .materialize import materialize
 
+#: ``monotonically_increasing_id`` keeps the partition above this bit and the place in it below.
+PARTITION_BIT = 33
 
-def _select_values(df: DataFrame, requests: list[_Request], collect_limit: int) -> None:
-    """Fill ``result = (value, rows_below, rows_equal)`` for every request."""
-    for req in requests:
-        req.end = req.nonnull
-        if req.rank >= req.nonnull:
-            req.result = (None, req.nonnull, req.size - req.nonnull)
-    for _ in range(MAX_PASSES):
-        pending = [r for r in requests if r.result is None]
-        if not pending:
-            return
-        small = [r for r in pending if min(r.distinct, r.end - r.below_lo) <= collect_limit]
-        batch, total = [], 0
-        for req in small:
-            if total + min(req.distinct, req.end - req.below_lo) > HISTOGRAM_ROWS_PER_JOB and batch:
-                break
-            batch.append(req)
-            total += min(req.distinct, req.end - req.below_lo)
-        if batch:
-            _histograms(df, batch)
-        small_ids = {id(r) for r in small}
-        large = [r for r in pending if id(r) not in small_ids]
-        if large:
-            _narrow(df, large)
-            for req in large:
-                req.distinct = min(req.distinct, req.end - req.below_lo)
-    pending = [r for r in requests if r.result is None]
-    if pending:
-        _histograms(df, pending)
 
+def tile_of_place(place: Column, size: Column, buckets: int) -> Column:
+    """NTILE tile (1-based) of a zero-based place among ``size`` rows: the first ``size % buckets`` tiles hold one more."""
+    least, longer = F.floor(size / buckets), size % buckets
+    edge = longer * (least + 1)
+    late = longer + F.floor((place - edge) / F.greatest(least, F.lit(1)))
+    return (F.when(place < edge, F.floor(place / (least + 1))).otherwise(late) + 1).cast("int")
 
-def _group_stats(df: DataFrame, columns: Sequence[str], by: str | None) -> dict:
-    """Row, non-NULL and approximate distinct counts per group and column."""
-    aggs = ["count(1) AS _n"]
-    for i, c in enumerate(columns):
-        aggs.append(f"count(`{c}`) AS _nn{i}")
-        # the estimate only picks the search path; every path is exact
-        aggs.append(f"approx_count_distinct(`{c}`, 0.02) AS _d{i}")
-    grouped = df.groupBy(F.col(by).alias("_g")) if by else df.groupBy(F.lit(0).alias("_g"))
-    out = {}
-    for row in grouped.agg(*[F.expr(a) for a in aggs]).collect():
-        out[row["_g"]] = {
-            "n": row["_n"],
-            **{c: (row[f"_nn{i}"], int(row[f"_d{i}"] * 1.1) + 1) for i, c in enumerate(columns)},
-        }
-    return out
 
-
-@dataclass(frozen=True)
-class Boundary:
-    """The key of the first row of a tile, plus keep-ties information."""
-
-    value: object  # metric value, None for the NULL group
-    row_id: object  # id value, None for a NULL id
-    starts_tie: bool  # the tile starts exactly at the first row of its tie group
-
-
-def find_boundaries(
-    df: DataFrame,
-    metrics: Sequence[str],
-    id_col: str,
-    buckets: int,
-    split_ties: bool = True,
-    by: str | None = None,
-    collect_limit: int = COLLECT_LIMIT,
-) -> dict[tuple, list[Boundary]]:
-    """Boundary keys of ``buckets`` equal-count tiles per (group, metric).
-
-    ``by`` names a low-cardinality grouping column (tiles are cut inside each
-    group); without it there is one group keyed ``0``.  ``df`` is scanned
-    several times, so pass a materialised DataFrame.
-    """
-    stats = _group_stats(df, metrics, by)
-    level1: list[tuple] = []
-    for g, st in stats.items():
-        in_group = f"`{by}` = {sql_literal(g)}" if by else "TRUE"
-        for metric in metrics:
-            nonnull, distinct = st[metric]
-            for s in tile_starts(st["n"], buckets):
-                level1.append((g, metric, s, _Request(in_group, metric, s, st["n"], nonnull, distinct)))
-    if level1:
-        _select_values(df, [r for *_, r in level1], collect_limit)
-
-    out: dict[tuple, list[Boundary]] = {(g, m): [] for g in stats for m in metrics}
-    if not split_ties:
-        for g, metric, s, req in level1:
-            value, below, _ = req.result
-            out[(g, metric)].append(Boundary(value, None, below == s))
-        return out
-
-    level2 = []
-    for g, metric, s, req in level1:
-        value, below, equal = req.result
-        tie = f"`{metric}` IS NULL" if value is None else f"`{metric}` = {sql_literal(value)}"
-        subset = f"({req.subset}) AND {tie}"
-        level2.append((g, metric, s, req.result, _Request(subset, id_col, s - below, equal, -1, equal)))
-    small = [r for *_, r in level2 if r.size <= collect_limit]
-    large = [r for *_, r in level2 if r.size > collect_limit]
-    if small:
-        # a small tie group's id histogram includes its NULL ids, sorted last
-        for req in small:
-            req.nulls_in_histogram = True
-        _histograms(df, small)
-    if large:
-        _fill_nonnull(df, large)
-        _select_values(df, large, collect_limit)
-    for g, metric, s, (value, below, _), req in level2:
-        out[(g, metric)].append(Boundary(value, req.result[0], below == s))
-    return out
-
-
-def _fill_nonnull(df: DataFrame, requests: list[_Request]) -> None:
-    """Count the non-NULL ids of each tie group in one aggregation."""
-    aggs = [F.expr(f"count(CASE WHEN {r.subset} THEN `{r.column}` END) AS c{i}") for i, r in enumerate(requests)]
-    row = df.agg(*aggs).collect()[0]
-    for i, req in enumerate(requests):
-        req.nonnull = row[f"c{i}"]
-
-
-def _greater_value(col: str, value) -> str:
-    """``col`` sorts after ``value`` (NULL last)."""
-    if value is None:
-        return "FALSE"
-    return f"({col} IS NULL OR {col} > {sql_literal(value)})"
-
-
-def _equal_value(col: str, value) -> str:
-    if value is None:
-        return f"{col} IS NULL"
-    return f"{col} = {sql_literal(value)}"
-
-
-def _at_or_after_id(col: str, value) -> str:
-    if value is None:
-        return f"{col} IS NULL"
-    return f"({col} IS NULL OR {col} >= {sql_literal(value)})"
-
-
-def tile_sql(metric: str, id_col: str, boundaries: list[Boundary], split_ties: bool) -> str:
-    """SQL for the 1-based tile of each row, from the boundary keys alone."""
-    m = f"`{metric}`"
-    c = f"`{id_col}`"
-    terms = ["1"]
-    for b in boundaries:
-        if split_ties:
-            reached = f"{_greater_value(m, b.value)} OR ({_equal_value(m, b.value)} AND {_at_or_after_id(c, b.row_id)})"
-        else:
-            reached = _greater_value(m, b.value)
-            if b.starts_tie:
-                reached = f"{reached} OR {_equal_value(m, b.value)}"
-        terms.append(f"(CASE WHEN {reached} THEN 1 ELSE 0 END)")
-    return "CAST(" + " + ".join(terms) + " AS INT)"
+def tile_starts(n: int, buckets: int) -> list[int]:
+    """Zero-based first places of the tiles from the second on, as far as ``n`` rows fill them."""
+    least, longer = divmod(n, buckets)
+    return [t * least + min(t, longer) for t in range(1, min(buckets, n))]
+
+
+def with_places(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Add ``_place``: each row's zero-based place when all rows are sorted by ``order``."""
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = materialize(ranged.withColumn("_number", F.monotonically_increasing_id()))
+    partition = F.shiftright("_number", PARTITION_BIT)
+    sizes = numbered.groupBy(partition.alias("partition")).count().collect()
+    before, total = {}, 0
+    for row in sorted(sizes, key=lambda r: r.partition):
+        before[row.partition] = total - (row.partition << PARTITION_BIT)
+        total += row["count"]
+    shifts = F.array(*[F.lit(before.get(k, 0)).cast("long") for k in range(max(before, default=0) + 1)])
+    place = F.col("_number") + F.element_at(shifts, (partition + 1).cast("int"))
+    return numbered.withColumn("_place", place).drop("_number")
 
 
 def ntile_columns(
@@ -342,7 +54,6 @@ def ntile_columns(
     buckets: int = 4,
     split_ties: bool = True,
     by: str | None = None,
-    collect_limit: int = COLLECT_LIMIT,
 ) -> DataFrame:
     """Add one tile column per ``(metric, output, reverse)`` spec.
 
@@ -352,18 +63,68 @@ def ntile_columns(
     Without it every tied row takes the tile of its tie's first row.  With
     ``by`` the tiles are cut separately inside each group of that column.
     """
-    metrics = [m for m, _, _ in specs]
-    bounds = find_boundaries(df, metrics, id_col, buckets, split_ties, by, collect_limit)
-    groups = sorted({g for g, _ in bounds}, key=_sort_key)
-    cols = {}
+    columns = df.columns
+    groups = [by] if by else []
+    for metric, output, reverse in specs:
+        df = with_places(df, [F.asc_nulls_last(c) for c in (*groups, metric, id_col)])
+        df = _with_group(df, groups, {"_first": F.min("_place"), "_size": F.count(F.lit(1))})
+        if not split_ties:
+            df = _with_group(df, [*groups, metric], {"_tie": F.min("_place")})
+        place = F.col("_place" if split_ties else "_tie") - F.col("_first")
+        tile = tile_of_place(place, F.col("_size"), buckets)
+        columns = [*columns, output]
+        df = df.withColumn(output, (buckets + 1 - tile).cast("int") if reverse else tile).select(*columns)
+    return df
+
+
+def _with_group(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Add measures of each row's group; NULL keys form groups as well."""
+    measured = [c.alias(name) for name, c in measures.items()]
+    if not keys:
+        values = df.agg(*measured).first()
+        return df.withColumns({name: F.lit(values[name]) for name in measures})
+    found = df.groupBy(*[F.col(k).alias(f"_of_{k}") for k in keys]).agg(*measured)
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(found, same).drop(*[f"_of_{k}" for k in keys])
+
+
+def approximate_ntile_columns(
+    df: DataFrame, specs: Sequence[tuple[str, str, bool]], id_col: str, buckets: int = 4, accuracy: int = 10_000
+) -> DataFrame:
+    """Like :func:`ntile_columns`, with tile edges from quantile sketches of all rows instead of a sort.
+
+    An edge lies within about ``2 / accuracy`` of the rows from the exact one;
+    only rows between the two change their tile, by one.
+    """
+    n = df.count()
+    starts = tile_starts(n, buckets)
+    if not starts:
+        return df.withColumns({o: F.lit(buckets if reverse else 1) for _, o, reverse in specs})
+    last = F.lit(1e300)
+    value = {m: F.coalesce(F.col(m).cast("double"), last) for m, _, _ in specs}
+    number = F.coalesce(F.col(id_col), F.lit(2**63 - 1))
+    shares = [(s + 1) / n for s in starts]
+    edges = df.agg(*[F.percentile_approx(v, shares, accuracy).alias(m) for m, v in value.items()]).first()
+    pairs = [(m, e) for m in value for e in sorted(set(edges[m]))]
+    counts = df.agg(
+        *[F.count_if(value[m] < e).alias(f"below_{k}") for k, (m, e) in enumerate(pairs)],
+        *[F.count_if(value[m] == e).alias(f"equal_{k}") for k, (m, e) in enumerate(pairs)],
+    ).first()
+    wanted = []
+    for m in value:
+        for edge, start in zip(edges[m], starts, strict=True):
+            k = pairs.index((m, edge))
+            share = (start + 1 - counts[f"below_{k}"]) / max(1, counts[f"equal_{k}"])
+            wanted.append((m, edge, min(1.0, max(0.0, share))))
+    ids = df.agg(
+        *[F.percentile_approx(F.when(value[m] == e, number), s, accuracy).alias(f"id_{k}") for k, (m, e, s) in enumerate(wanted)]
+    ).first()
+    added = {}
     for metric, output, reverse in specs:
-        if by:
-            cases = " ".join(
-                f"WHEN {sql_literal(g)} THEN {tile_sql(metric, id_col, bounds[(g, metric)], split_ties)}"
-                for g in groups
-            )
-            tile = f"(CASE `{by}` {cases} END)" if groups else "CAST(NULL AS INT)"
-        else:
-            tile = tile_sql(metric, id_col, bounds.get((0, metric), []), split_ties)
-        cols[output] = F.expr(f"CAST({buckets + 1} - {tile} AS INT)" if reverse else tile)
-    return df.withColumns(cols)
+        tile = F.lit(1)
+        for k, (m, edge, _) in enumerate(wanted):
+            if m == metric:
+                reached = (value[m] > edge) | ((value[m] == edge) & (number >= ids[f"id_{k}"]))
+                tile = tile + reached.cast("int")
+        added[output] = (buckets + 1 - tile if reverse else tile).cast("int")
+    return df.withColumns(added)

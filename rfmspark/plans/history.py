@@ -4,8 +4,8 @@ month-to-month segment transitions.
 Orders are reduced once to per-(customer, month) partials.  Every customer is
 then given one row per month end from their first month on, the partials are
 accumulated with a running window per customer (at most one row per month),
-and the quartiles are cut separately inside each month end by one batched
-boundary search.  No step sorts all customers in one task.
+and the quartiles are cut separately inside each month end.  No step sorts all
+customers in one task.
 """
 
 from __future__ import annotations
@@ -48,7 +48,9 @@ def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.da
             f"i -> last_day(add_months(_first, i))))"
         ).alias("monthend"),
     )
-    filled = grid.join(monthly, ["customerid", "monthend"], "left")
+    known = monthly.withColumnsRenamed({"customerid": "_id", "monthend": "_month"})
+    same = F.col("customerid").eqNullSafe(F.col("_id")) & (F.col("monthend") == F.col("_month"))
+    filled = grid.join(known, same, "left").drop("_id", "_month")
     running = Window.partitionBy("customerid").orderBy("monthend").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = filled.select(
         "monthend",

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from rfmspark.operators.tiling import ntile_columns, tile_of_position, tile_starts
+from rfmspark.operators.tiling import approximate_ntile_columns, ntile_columns, tile_starts
+
+
+def tile_of_position(p: int, n: int, buckets: int) -> int:
+    return 1 + sum(p >= start for start in tile_starts(n, buckets))
 
 
 def brute_ntile(rows, metric, buckets, split_ties, by=None):
@@ -66,8 +70,17 @@ def test_grouped_tiles_and_reverse(spark):
     assert got == expected
 
 
-def test_small_collect_limit_uses_narrowing(spark):
-    rows = [{"id": i, "g": "a", "v": (i * 7919) % 1000} for i in range(500)]
-    df = spark.createDataFrame(rows, "id long, g string, v int")
-    got = {r.id: r.t for r in ntile_columns(df, [("v", "t", False)], id_col="id", collect_limit=16).collect()}
-    assert got == brute_ntile(rows, "v", 4, True)
+def test_more_partitions_than_rows_and_no_rows(spark):
+    rows = _rows(4, 5)
+    df = spark.createDataFrame(rows, "id long, g string, v int").repartition(12)
+    got = {r.id: r.t for r in ntile_columns(df, [("v", "t", False)], id_col="id", buckets=8).collect()}
+    assert got == brute_ntile(rows, "v", 8, True)
+    assert ntile_columns(df.limit(0), [("v", "t", False)], id_col="id").count() == 0
+
+
+def test_approximate_tiles_of_many_rows(spark):
+    df = spark.range(60_000).selectExpr("id", "if(id % 50 = 0, null, (id * 7919) % 1000 div 300) as v")
+    both = approximate_ntile_columns(ntile_columns(df, [("v", "t", False)], "id"), [("v", "near", False)], "id")
+    apart = both.selectExpr("abs(t - near) as d").groupBy("d").count().collect()
+    assert {r.d for r in apart} <= {0, 1}
+    assert sum(r["count"] for r in apart if r.d) <= 600
