@@ -42,7 +42,9 @@ def build_model(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF, ti
 # --- feed ---------------------------------------------------------------
 
 def merge_order_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_orders(spark, data_dir)
+    """Merge the feed into the current-orders table, replacing it, and return the table."""
+    path = sinks.write_table(current_orders(spark, data_dir), sinks.output_path(spark, "current_orders"))
+    return spark.read.parquet(path)
 
 
 # --- model --------------------------------------------------------------
@@ -471,11 +473,11 @@ def export_segment_reports_job(spark: SparkSession, data_dir: str, out_dir: str
 def register_model_views(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> None:
     """Publish rfmbase, rfmscores and rfmsegments as SQL views that re-read
     the order feed each time they are queried."""
-    spark.read.parquet(tables.table_path(data_dir, "web_orders")).createOrReplaceTempView("_rfm_feed")
+    feed = tables.table_path(data_dir, "web_orders")
     spark.sql(
         "CREATE OR REPLACE TEMP VIEW web_orders_current AS "
         "SELECT * EXCEPT (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
-        "ORDER BY updated_at DESC, record_id DESC) AS _rn FROM _rfm_feed) WHERE _rn = 1"
+        f"ORDER BY updated_at DESC, record_id DESC) AS _rn FROM parquet.`{feed}`) WHERE _rn = 1"
     )
     spark.sql(
         "CREATE OR REPLACE TEMP VIEW rfmbase AS SELECT customer_id AS customerid, "

@@ -28,8 +28,6 @@ SEGMENT_COLUMNS = SCORE_COLUMNS + ["rfmtotalscore", "segment", "recommendedactio
 
 
 def _as_of_col(as_of) -> Column:
-    if as_of is None:
-        return F.current_date()
     if isinstance(as_of, Column):
         return as_of
     return F.lit(as_of).cast("date")
@@ -58,7 +56,12 @@ def customer_partials(
 
 
 def with_recency(partials: DataFrame, as_of=AS_OF) -> DataFrame:
-    """Add ``recencydays`` = analysis date minus the latest order date."""
+    """Add ``recencydays`` = analysis date minus the latest order date.
+
+    Without ``as_of``, the analysis date is the latest of all order dates.
+    """
+    if as_of is None:
+        as_of = partials.agg(F.max("lastorderdate")).first()[0]
     return partials.withColumn(
         "recencydays", F.datediff(_as_of_col(as_of), F.col("lastorderdate")).cast("int")
     ).select(*BASE_COLUMNS)

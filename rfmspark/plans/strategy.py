@@ -50,13 +50,11 @@ def revenue_uplift(segments: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def combined_impact(uplift: DataFrame) -> DataFrame:
-    """The plan lines that count toward the combined impact, plus a total line."""
+    """The plan lines that count toward the combined impact, plus a total line, also when no line counts."""
     counted = uplift.where(F.col("in_total"))
-    rolled = counted.rollup("segment").agg(
-        F.sum("converted").cast("bigint").alias("converted"),
-        F.sum("uplift").cast("decimal(38,2)").alias("uplift"),
-        F.grouping("segment").alias("_total"),
-    )
+    sums = [F.sum("converted").cast("bigint").alias("converted"), F.sum("uplift").cast("decimal(38,2)").alias("uplift")]
+    total = counted.agg(*sums).select(F.lit(None).cast("string").alias("segment"), "*", F.lit(1).alias("_total"))
+    rolled = counted.groupBy("segment").agg(*sums, F.lit(0).alias("_total")).unionByName(total)
     return rolled.orderBy("_total", "segment").select(
         F.when(F.col("_total") == 1, F.lit(TOTAL_LINE)).otherwise(F.col("segment")).alias("line"),
         "converted",

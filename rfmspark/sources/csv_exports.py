@@ -18,8 +18,10 @@ from ..config import CSV_COLUMNS
 from ..operators.joins import join_small
 from ..operators.latest import latest_per_key
 
-# One CSV field: a quoted field with doubled inner quotes, or plain text.
-CSV_FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after its comma: a quoted field with doubled inner quotes, or
+# plain text. Matched against the line with a comma before it, so that an empty
+# first field counts. It never steps back, so long fields need no deep stack.
+CSV_FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 REJECT_REASONS = ("field_count", "missing_order_id", "bad_customer_id", "bad_date", "bad_number")
 
@@ -33,18 +35,17 @@ ORDER_COLUMNS = [
 ]
 
 
-def _fields(line: str) -> F.Column:
-    escaped = CSV_FIELD_PATTERN.replace("\\", "\\\\")
-    return F.expr(f"regexp_extract_all({line}, '{escaped}', 1)")
+def _fields_sql(line: str) -> str:
+    return f"regexp_extract_all(concat(',', {line}), '{CSV_FIELD_PATTERN}', 1)"
 
 
 def _unquote_sql(raw: str) -> str:
     """A raw field as text: quotes removed and doubled quotes undone; an
-    empty unquoted field is NULL."""
+    empty field, quoted or not, is NULL."""
     return (
         f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN NULL "
         f"WHEN length({raw}) >= 2 AND startswith({raw}, '\"') AND endswith({raw}, '\"') "
-        f"THEN replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"') "
+        f"THEN nullif(replace(substring({raw}, 2, length({raw}) - 2), '\"\"', '\"'), '') "
         f"ELSE {raw} END"
     )
 
@@ -60,14 +61,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         F.col("line").alias("_header_line"),
         F.expr(
-            "transform(regexp_extract_all(line, '" + CSV_FIELD_PATTERN.replace("\\", "\\\\") + "', 1), "
-            "h -> lower(btrim(h, ' ')))"
+            f"transform({_fields_sql('line')}, h -> lower(btrim({_unquote_sql('h')}, ' ')))"
         ).alias("_names"),
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
     bound = join_small(data, headers, "file_name", "left")
     bound = bound.where(F.col("_header_line").isNull() | (F.col("line") != F.col("_header_line")))
-    bound = bound.withColumn("_raw", _fields("line"))
+    bound = bound.withColumn("_raw", F.expr(_fields_sql("line")))
     cols = {}
     for name in CSV_COLUMNS:
         pos = f"array_position(_names, '{name}')"
@@ -138,14 +138,14 @@ def quarantine(validated: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB): the same rules written with DuckDB's regexp and
 # list functions, over the raw line table.
 
-_D_FIELDS = "regexp_extract_all(line, '(?:^|,)(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+_D_FIELDS = "regexp_extract_all(',' || line, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
 
 
 def _d_unquote(raw: str) -> str:
     return (
         f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN NULL "
         f"WHEN length({raw}) >= 2 AND starts_with({raw}, '\"') AND ends_with({raw}, '\"') "
-        f"THEN replace({raw}[2:length({raw}) - 1], '\"\"', '\"') ELSE {raw} END"
+        f"THEN nullif(replace({raw}[2:length({raw}) - 1], '\"\"', '\"'), '') ELSE {raw} END"
     )
 
 

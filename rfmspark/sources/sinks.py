@@ -12,19 +12,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.materialize import require_checkpoint_dir
+
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The folder for tables: the session's checkpoint folder, which all executors share."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return os.path.dirname(current.rstrip("/"))
-    raise RuntimeError(
-        "no output folder given and spark.checkpoint.dir is not set; "
-        "pass an output folder on shared storage"
-    )
+    return configured or os.path.dirname(require_checkpoint_dir(spark).rstrip("/"))
 
 
 def output_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -39,18 +33,19 @@ def write_table(
 ) -> str:
     """Write ``df`` as a Parquet folder, replacing earlier output.
 
-    An empty DataFrame still writes a folder that keeps the schema.
+    An empty DataFrame still writes a file that keeps the schema.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    df.write.mode(mode).partitionBy(*(partition_by or [])).parquet(path)
+    if partition_by and mode == "overwrite" and df.sparkSession.read.schema(df.schema).parquet(path).isEmpty():
+        df.sparkSession.createDataFrame([], df.schema).coalesce(1).write.mode(mode).parquet(path)
     return path
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: Sequence[str] | None = None) -> str:
     """Write a report for downstream tools as Parquet or CSV with a header."""
+    if fmt == "parquet":
+        return write_table(df, path, partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

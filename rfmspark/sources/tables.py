@@ -103,9 +103,9 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
     return df.select(*[field.name for field in expected.fields])
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw order feed, schema-checked."""
-    df = spark.read.parquet(table_path(data_dir, "web_orders"))
+def read_feed(spark: SparkSession, data_dir: str | None = None, table: str = "web_orders") -> DataFrame:
+    """The raw order feed, schema-checked: a Parquet folder in ``data_dir`` or, without one, a catalog table."""
+    df = spark.read.parquet(table_path(data_dir, table)) if data_dir else spark.table(table)
     return check_schema(df, FEED_SCHEMA, "web_orders")
 
 

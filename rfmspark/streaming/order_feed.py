@@ -26,6 +26,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ..config import AS_OF
 from ..operators.latest import latest_per_key
@@ -46,13 +47,23 @@ def _runs(spark: SparkSession, path: str, before: int | None = None) -> DataFram
     """The run folders under ``path``, or None before the first run."""
     try:
         df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         df = df.where(F.col("run") < F.lit(before))
     return df
 
 
+def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait until the query has read its whole source; raise if it hasn't in ``timeout_s``."""
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError(f"the stream has not read its whole source in {timeout_s} seconds; run it again to go on")
+
+
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
     return df.select(
         "customer_id",
@@ -168,9 +179,7 @@ def run_order_feed_stream(spark: SparkSession, source: str, state: str, checkpoi
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+    _finish(query, timeout_s)
 
 
 # --- campaign responses -------------------------------------------------------
@@ -180,7 +189,7 @@ def fold_response_batch(spark: SparkSession, batch: DataFrame, state: str, run:
     batch = check_schema(batch, RESPONSES_SCHEMA, "campaign responses")
     pairs = batch.groupBy(
         "campaign",
-        F.to_date(F.col("response_at")).alias("responsedate"),
+        F.to_date(F.to_utc_timestamp("response_at", F.current_timezone())).alias("responsedate"),
         F.expr("lower(btrim(response_type, ' '))").alias("responsetype"),
         "customer_id",
     ).agg(F.count(F.lit(1)).alias("events"))
@@ -196,9 +205,7 @@ def run_response_stream(spark: SparkSession, source: str, state: str, checkpoint
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
+    _finish(query, timeout_s)
 
 
 def response_counts(spark: SparkSession, state: str) -> DataFrame:
