@@ -20,12 +20,13 @@ from rfmspark.operators.materialize import materialize
 
 #: A token with a digit is a variable field; this stands for it.
 FIELD = b"\0"
-WITH_DIGIT = re.compile(rb"\S*\d\S*")
+DIGIT = re.compile(rb"\d")
 PLACE = "doc_id long, named_id string, text_key long, line int, leaf long"
 
 
 def line_tokens(line: bytes) -> list[bytes]:
-    return (WITH_DIGIT.sub(FIELD, line) if WITH_DIGIT.search(line) else line).split()
+    words = line.split()
+    return [FIELD if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
 
 
 def signed_hash(text: bytes) -> int:
