@@ -50,10 +50,10 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
         v = order[at + v]
         own = query_ids[q] == ids[v]
         q, v = q[~own], v[~own]
-        if exact:
-            score = np.einsum("ij,ij->i", queries[q].astype(float), vectors[v].astype(float)).astype(np.int64)
-        else:
-            score = np.einsum("ij,ij->i", queries[q], vectors[v])
+        kind, score = np.float64 if exact else np.int64, np.zeros(len(q), np.int64)
+        for part in range(0, len(q), 50_000):
+            few = slice(part, part + 50_000)
+            score[few] = np.einsum("ij,ij->i", queries[q[few]].astype(kind), vectors[v[few]].astype(kind))
         keep = score >= least[q]
         q, v, score = q[keep], v[keep], score[keep]
         by = np.lexsort([ids[v], -score, q])
