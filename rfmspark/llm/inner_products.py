@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from rfmspark.operators.materialize import materialize
 
 BLOCK = "block long, ids binary, vectors binary"
+#: Stands below every score; unlike the lowest long, it can be negated.
+NO_SCORE = -(2**63) + 1
 
 
 def _packed(batches: Iterator[pa.RecordBatch], size: int, width: int) -> Iterator[pa.RecordBatch]:
@@ -35,40 +37,52 @@ def _packed(batches: Iterator[pa.RecordBatch], size: int, width: int) -> Iterato
             )
 
 
-def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, turn: np.ndarray, k: int, least: np.ndarray, lead: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query rows, vector rows and scores that may be among the best k; ``least`` holds each query's k-th score and is raised."""
-    exact = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * queries.shape[1] < 2**52
-    order = np.argsort(-np.linalg.norm(vectors.astype(float), axis=1), kind="stable")
-    turned, turned_queries = vectors[order] @ turn, queries @ turn
-    rest, rest_queries = (np.linalg.norm(x[:, lead:], axis=1) for x in (turned, turned_queries))
-    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    held = np.full((len(queries), k), np.iinfo(np.int64).min)
-    for at in range(0, len(order), 512):
-        rows = slice(at, at + 512)
-        bound = turned_queries[:, :lead] @ turned[rows, :lead].T + rest_queries[:, None] * rest[rows]
-        q, v = np.nonzero(bound * (1 + 1e-9) + 1e-3 * (1 + np.abs(bound) * 1e-6) >= least[:, None])
-        v = order[at + v]
-        own = query_ids[q] == ids[v]
-        q, v = q[~own], v[~own]
-        kind, score = np.float64 if exact else np.int64, np.zeros(len(q), np.int64)
-        for part in range(0, len(q), 50_000):
-            few = slice(part, part + 50_000)
-            score[few] = np.einsum("ij,ij->i", queries[q[few]].astype(kind), vectors[v[few]].astype(kind))
-        keep = score >= least[q]
-        q, v, score = q[keep], v[keep], score[keep]
-        by = np.lexsort([ids[v], -score, q])
-        q, v, score = q[by], v[by], score[by]
-        first = np.searchsorted(q, np.arange(len(queries)))
-        place = np.arange(len(q)) - first[q]
-        q, v, score, place = (x[place < k] for x in (q, v, score, place))
-        new = np.full_like(held, np.iinfo(np.int64).min)
-        new[q, place] = score
-        held = -np.sort(-np.concatenate([held, new], axis=1), axis=1)[:, :k]
-        np.maximum(least, held[:, -1], out=least)
-        found.append((q, v, score))
-    q, v, score = (np.concatenate(x) for x in zip(*found, strict=True))
-    keep = score >= least[q]
-    return q[keep], v[keep], score[keep]
+class BestOf:
+    """The ``k`` highest scores found so far for each query of a block, ties to the smaller id."""
+
+    def __init__(self, queries: np.ndarray, query_ids: np.ndarray, turn: np.ndarray, k: int) -> None:
+        self.queries, self.query_ids, self.turn = queries, query_ids, turn
+        self.parts = self._partial(queries)
+        self.scores = np.full((len(queries), k), NO_SCORE)
+        self.ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+
+    def _partial(self, vectors: np.ndarray) -> np.ndarray:
+        """Leading coordinates, length of the rest, and a margin for rounding; their product bounds a score from above."""
+        turned = vectors @ self.turn
+        lead = max(1, turned.shape[1] // 2)
+        rest, whole = (np.linalg.norm(x, axis=1) for x in (turned[:, lead:], turned))
+        return np.c_[turned[:, :lead], rest, 1e-4 * whole]
+
+    def offer(self, vectors: np.ndarray, ids: np.ndarray) -> None:
+        """Score the vectors, longest first, against the queries whose bound still reaches their k-th score."""
+        exact = float(np.abs(self.queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1] < 2**52
+        kind = np.float64 if exact else np.int64
+        order = np.lexsort([ids, -np.linalg.norm(vectors.astype(float), axis=1)])
+        vectors, ids = vectors[order], ids[order]
+        parts, vectors, queries = self._partial(vectors), vectors.astype(kind), self.queries.astype(kind)
+        for at in range(0, len(ids), 512):
+            near = self.parts @ parts[at : at + 512].T >= self.scores[:, -1:]
+            rows, columns = np.flatnonzero(near.any(axis=1)), at + np.flatnonzero(near.any(axis=0))
+            if len(rows):
+                self._merge(rows, (queries[rows] @ vectors[columns].T).astype(np.int64), ids[columns])
+
+    def _merge(self, rows: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        k = self.scores.shape[1]
+        least, last = self.scores[rows, -1:], self.ids[rows, -1:]
+        better = (scores > least) | ((scores == least) & (ids < last))
+        better &= self.query_ids[rows, None] != ids
+        rows, scores = rows[better.any(axis=1)], scores[better.any(axis=1)]
+        q, v = np.nonzero(better[better.any(axis=1)])
+        held = np.repeat(np.arange(len(rows)), k)
+        q, score, found = np.r_[held, q], np.r_[self.scores[rows].ravel(), scores[q, v]], np.r_[self.ids[rows].ravel(), ids[v]]
+        by = np.lexsort([found, -score, q])
+        best = by[np.searchsorted(q[by], np.arange(len(rows)))[:, None] + np.arange(k)]
+        self.scores[rows], self.ids[rows] = score[best], found[best]
+
+    def result(self) -> pa.RecordBatch:
+        q, place = np.nonzero(self.scores > NO_SCORE)
+        columns = self.query_ids[q], self.ids[q, place], self.scores[q, place]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
 
 def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 4096) -> DataFrame:
@@ -93,7 +107,6 @@ def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
 
     sums = vectors.mapInArrow(products, "products binary").toLocalIterator()
     turn = np.linalg.svd(sum((np.frombuffer(r[0]).reshape(width, width) for r in sums), np.zeros((width, width))))[0]
-    lead = max(1, width // 2)
 
     pack = lambda x: x.mapInArrow(lambda batches: _packed(batches, block_rows, width), BLOCK)
     by_length = vectors.withColumn("length", length)
@@ -107,18 +120,22 @@ def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        least: dict[int, np.ndarray] = {}
+        asking, best = None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                block, *raw = (batch.column(c)[row].as_py() for c in ("query_block", "query_ids", "query_vectors", "ids", "vectors"))
-                query_ids, asked_for, ids, matrix = (np.frombuffer(x, np.int64) for x in raw)
-                limit = least.setdefault(block, np.full(len(query_ids), np.iinfo(np.int64).min))
-                q, v, score = best_of_block(
-                    asked_for.reshape(-1, width), query_ids, matrix.reshape(-1, width), ids, turn, k, limit, lead
-                )
-                yield pa.RecordBatch.from_arrays([pa.array(query_ids[q]), pa.array(ids[v]), pa.array(score)], names=["query_id", "vec_id", "score"])
-
-    found = dealt.join(asked, "lane").mapInArrow(search, "query_id long, vec_id long, score long")
+                block = batch.column("lane")[row].as_py(), batch.column("query_block")[row].as_py()
+                if block != asking:
+                    if best:
+                        yield best.result()
+                    query_ids, asked_for = (np.frombuffer(batch.column(c)[row].as_py(), np.int64) for c in ("query_ids", "query_vectors"))
+                    asking, best = block, BestOf(asked_for.reshape(-1, width), query_ids, turn, k)
+                ids, matrix = (np.frombuffer(batch.column(c)[row].as_py(), np.int64) for c in ("ids", "vectors"))
+                best.offer(matrix.reshape(-1, width), ids)
+        if best:
+            yield best.result()
+
+    # The left side of the join is streamed, so a block of queries meets all vectors of a lane in a row.
+    found = asked.join(dealt, "lane").mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
