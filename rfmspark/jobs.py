@@ -18,7 +18,7 @@ from . import config as C
 from .operators.latest import merge_order_feed
 from .operators.materialize import materialize
 from .plans import (
-    approx, campaigns, channels, coupons, history, model, overview, retention, segments, strategy, unified,
+    approx, campaigns, channels, cohorts, coupons, history, model, overview, retention, segments, strategy, unified,
 )
 from .sources import csv_exports, sinks, tables
 from .streaming import order_feed
@@ -198,6 +198,18 @@ def days_to_second_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.days_to_second_order(current_orders(spark, data_dir))
 
 
+def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.cohort_retention(current_orders(spark, data_dir))
+
+
+def coupon_uplift_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.coupon_uplift_by_segment(*_segments_and_orders(spark, data_dir))
+
+
+def campaign_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.campaign_revenue(tables.read_responses(spark, data_dir), current_orders(spark, data_dir))
+
+
 def recency_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.recency_buckets(build_model(spark, data_dir).segments)
 
@@ -424,6 +436,11 @@ def segment_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFra
     return history.segment_transitions(materialize(monthly_history(spark, data_dir)))
 
 
+def segment_transition_matrix_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = current_orders(spark, data_dir)
+    return history.channel_transitions(materialize(history.monthly_history(history.month_base(orders))), orders)
+
+
 # --- approximate and learned variants -----------------------------------------
 
 def approx_spend_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

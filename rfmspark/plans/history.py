@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..config import HISTORY_RANGE, NEW_SEGMENT, SEGMENT_RULES, Band
 from ..functions.bands import band_at_least
 from ..functions.numeric import sql_literal
+from ..functions.text import canonical_channel
 from ..operators.materialize import materialize
 from ..operators.tiling import ntile_columns
 from .model import model_chain_sql
@@ -81,10 +82,10 @@ def monthly_history(base: DataFrame, rules: tuple[Band, ...] = SEGMENT_RULES) ->
     return total.withColumn("segment", band_at_least("rfmtotalscore", rules)).select(*HISTORY_COLUMNS)
 
 
-def segment_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0]) -> DataFrame:
-    """Customers per (month end, previous segment, segment) for every month
-    end after ``first``; customers absent the month before come from New.
+def customer_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0]) -> DataFrame:
+    """Every customer's segment at each month end after ``first`` and a month earlier.
 
+    Customers absent the month before come from New.
     The previous month is matched on (customer, month end), so both sides
     shuffle on that composite key and no customer's history meets another's.
     """
@@ -97,10 +98,31 @@ def segment_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0]) -
         "monthend", "customerid", F.col("segment").alias("tosegment")
     )
     cond = (cur["monthend"] == prev["_next"]) & cur["customerid"].eqNullSafe(prev["_pid"])
-    joined = cur.join(prev, cond, "left")
-    return joined.groupBy(
-        "monthend", F.coalesce(F.col("_from"), F.lit(NEW_SEGMENT)).alias("fromsegment"), "tosegment"
-    ).agg(F.count(F.lit(1)).alias("customers"))
+    came_from = F.coalesce(F.col("_from"), F.lit(NEW_SEGMENT)).alias("fromsegment")
+    return cur.join(prev, cond, "left").select("monthend", "customerid", came_from, "tosegment")
+
+
+def segment_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0]) -> DataFrame:
+    """Customers per month end, segment a month earlier and segment now."""
+    moves = customer_transitions(history, first)
+    return moves.groupBy("monthend", "fromsegment", "tosegment").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def channel_transitions(history: DataFrame, orders: DataFrame, first: dt.date = HISTORY_RANGE[0]) -> DataFrame:
+    """Segment transitions per acquisition channel.
+
+    A customer counts in every channel they had ordered through by the month
+    end; orders without a channel are a channel of their own.
+    """
+    used = (
+        orders.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .groupBy(F.col("customer_id").alias("customerid"), canonical_channel("referral_source").alias("referralsource"))
+        .agg(F.min("order_date").alias("_since"))
+    )
+    moves = customer_transitions(history, first).join(used, "customerid").where("_since <= monthend")
+    return moves.groupBy("monthend", "referralsource", "fromsegment", "tosegment").agg(
+        F.count(F.lit(1)).alias("customers")
+    )
 
 
 # ---------------------------------------------------------------------------
