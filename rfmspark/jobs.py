@@ -10,15 +10,17 @@ write under the session's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import config as C
 from .operators.latest import merge_order_feed
-from .operators.materialize import materialize
+from .operators.materialize import materialize, require_checkpoint_dir
 from .plans import (
     approx, campaigns, channels, cohorts, coupons, history, model, overview, retention, segments, strategy, unified,
+    views,
 )
 from .sources import csv_exports, sinks, tables
 from .streaming import order_feed
@@ -28,6 +30,7 @@ CURRENT_ORDER_COLUMNS = [
     "total_price", "order_status", "coupon_code", "referral_source", "payment_method",
     "tracking_number", "items_in_cart", "updated_at",
 ]
+REPORT_COLUMNS = ["customer_id", "order_date", "product", "total_price", "order_status", "coupon_code", "referral_source"]
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +138,15 @@ def executive_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- coupons ------------------------------------------------------------
 
+def merged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current orders' columns that reports use, stored for this run, since both the model and the report read them."""
+    path = f"{require_checkpoint_dir(spark)}/orders-{uuid.uuid4()}"
+    return spark.read.parquet(sinks.write_table(current_orders(spark, data_dir).select(*REPORT_COLUMNS), path))
+
+
 def _segments_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    m = build_model(spark, data_dir)
-    return m.segments, m.orders
+    orders = merged_once(spark, data_dir)
+    return model.RfmModel(orders).segments, orders
 
 
 def coupon_usage_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +251,7 @@ def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = current_orders(spark, data_dir)
+    orders = merged_once(spark, data_dir)
     before = model.rfm_snapshot(orders, C.SNAPSHOT_AS_OF)
     after = model.RfmModel(orders, C.AS_OF).segments
     return strategy.segment_migration(before, after)
@@ -298,7 +307,7 @@ def ab_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_readout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    orders = current_orders(spark, data_dir)
+    orders = merged_once(spark, data_dir)
     arms = tables.read_ab_arms(spark, data_dir)
     assignment = campaigns.ab_assignment(model.rfm_snapshot(orders, C.SNAPSHOT_AS_OF), arms, C.AB_SALT)
     return campaigns.ab_readout(assignment, orders, arms, C.FOLLOW_UP)
@@ -487,39 +496,6 @@ def export_segment_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     return spark.createDataFrame(manifest, "report string, rows bigint, columns int")
 
 
-def register_model_views(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> None:
-    """Publish rfmbase, rfmscores and rfmsegments as SQL views that re-read
-    the order feed each time they are queried."""
-    feed = tables.table_path(data_dir, "web_orders")
-    spark.sql(
-        "CREATE OR REPLACE TEMP VIEW web_orders_current AS "
-        "SELECT * EXCEPT (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id "
-        f"ORDER BY updated_at DESC, record_id DESC) AS _rn FROM parquet.`{feed}`) WHERE _rn = 1"
-    )
-    spark.sql(
-        "CREATE OR REPLACE TEMP VIEW rfmbase AS SELECT customer_id AS customerid, "
-        "max(order_date) AS lastorderdate, count(1) AS frequency, "
-        "CAST(sum(total_price) AS DECIMAL(18,2)) AS monetary, "
-        f"CAST(datediff(DATE '{as_of.isoformat()}', max(order_date)) AS INT) AS recencydays "
-        "FROM web_orders_current GROUP BY customer_id"
-    )
-    order = "ASC NULLS LAST, customerid ASC NULLS LAST"
-    spark.sql(
-        "CREATE OR REPLACE TEMP VIEW rfmscores AS SELECT customerid, lastorderdate, recencydays, frequency, "
-        f"monetary, CAST(5 - ntile(4) OVER (ORDER BY recencydays {order}) AS INT) AS rscore, "
-        f"CAST(ntile(4) OVER (ORDER BY frequency {order}) AS INT) AS fscore, "
-        f"CAST(ntile(4) OVER (ORDER BY monetary {order}) AS INT) AS mscore FROM rfmbase"
-    )
-    from .functions.bands import band_at_least_sql
-
-    spark.sql(
-        "CREATE OR REPLACE TEMP VIEW rfmsegments AS SELECT *, "
-        f"{band_at_least_sql('rfmtotalscore', C.SEGMENT_RULES, 'label')} AS segment, "
-        f"{band_at_least_sql('rfmtotalscore', C.SEGMENT_RULES, 'action')} AS recommendedaction "
-        "FROM (SELECT *, CAST(rscore + fscore + mscore AS INT) AS rfmtotalscore FROM rfmscores)"
-    )
-
-
 def rfm_segment_build_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     """The whole scoring job: merge the feed, score and segment every
@@ -527,5 +503,5 @@ def rfm_segment_build_job(spark: SparkSession, data_dir: str, as_of: dt.date = C
     the model views.  Returns the written segment table."""
     segs = build_model(spark, data_dir, as_of).segments
     path = sinks.write_table(segs, sinks.output_path(spark, "rfm_segments", out_dir))
-    register_model_views(spark, data_dir, as_of)
+    views.register_model_views(spark, data_dir, as_of)
     return spark.read.parquet(path).select(*model.SEGMENT_COLUMNS)

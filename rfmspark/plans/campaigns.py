@@ -17,14 +17,13 @@ from ..config import AB_SALT, CAMPAIGN_START, FOLLOW_UP, RESPONSE_DAYS
 from ..functions.numeric import duckdb_ratio as _r
 from ..functions.numeric import pct, sql_literal
 from ..functions.text import canonical_response_type_sql, canonical_status_sql
-from ..operators.joins import join_small
 from .model import MODEL_SQL, model_chain_sql
 
 
 def campaign_schedule(segments: DataFrame, steps: DataFrame, start: dt.date = CAMPAIGN_START) -> DataFrame:
     """One row per customer and contact step of its segment; day 1 is ``start``."""
     customers = segments.where(F.col("customerid").isNotNull()).select("customerid", "segment")
-    joined = join_small(customers, steps.select("segment", "step", "day", "offer"), "segment")
+    joined = customers.join(steps.select("segment", "step", "day", "offer"), "segment")
     return joined.select(
         "customerid", "segment", "step",
         F.expr(f"date_add({sql_literal(start)}, day - 1)").alias("contactdate"),
@@ -96,7 +95,7 @@ def ab_assignment(segments: DataFrame, arms: DataFrame, salt: str = AB_SALT,
     n_arms = arms.count()
     members = segments.where((F.col("segment") == F.lit(segment)) & F.col("customerid").isNotNull())
     assigned = members.select("customerid", arm_number("customerid", salt, max(n_arms, 1)).alias("arm_no"))
-    return join_small(assigned, arms, "arm_no").select(
+    return assigned.join(arms, "arm_no").select(
         "customerid", "arm_no", "arm", F.col("coupon_code").alias("couponcode")
     )
 
@@ -169,7 +168,7 @@ def campaign_audience(schedule: DataFrame, policy: DataFrame) -> DataFrame:
     """Schedule rows with the sorted distinct coupon codes their segment may
     be offered (an empty list when none)."""
     codes = policy.groupBy("segment").agg(F.array_sort(F.collect_set("coupon_code")).alias("_codes"))
-    joined = join_small(schedule, codes, "segment", "left")
+    joined = schedule.join(codes, "segment", "left")
     return joined.select(
         "customerid", "segment", "step", "contactdate", "offer",
         F.coalesce(F.col("_codes"), F.expr("CAST(array() AS ARRAY<STRING>)")).alias("couponcodes"),

@@ -4,7 +4,7 @@
 metric into equal-count quartiles over all customers, and ``rfm_segments``
 maps the total score to a segment and its recommended action.  All three are
 DataFrame-to-DataFrame functions; ``RfmModel`` chains them, materialises the
-customer-grain tables once, and publishes them as named views for ad hoc SQL.
+customer base once.
 """
 
 from __future__ import annotations
@@ -142,9 +142,7 @@ def loyalty_tiers(segments: DataFrame, tiers: tuple[str, ...] = ("Silver", "Gold
 class RfmModel:
     """Scores a set of orders once and serves every report from the result.
 
-    The customer base is materialised once on first use (scores and segments
-    are projections of it) and released by :meth:`close`; :meth:`register_views` publishes them as
-    ``rfmbase``, ``rfmscores`` and ``rfmsegments``.
+    The customer base is materialised once, on first use.
     """
 
     def __init__(self, orders: DataFrame, as_of=AS_OF, ties: str = "split", **columns):
@@ -174,16 +172,6 @@ class RfmModel:
             self._segments = rfm_segments(self.scores)
         return self._segments
 
-    def register_views(self, prefix: str = "rfm") -> None:
-        self.base.createOrReplaceTempView(f"{prefix}base")
-        self.scores.createOrReplaceTempView(f"{prefix}scores")
-        self.segments.createOrReplaceTempView(f"{prefix}segments")
-
-    def close(self) -> None:
-        if self._base is not None and self._base.storageLevel.useMemory:
-            self._base.unpersist()
-        self._base = self._scores = self._segments = None
-
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the model tables hold, over the raw

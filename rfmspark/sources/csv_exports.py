@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import CSV_COLUMNS
-from ..operators.joins import join_small
 from ..operators.latest import latest_per_key
 
 # One CSV field after its comma: a quoted field with doubled inner quotes, or
@@ -65,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         ).alias("_names"),
     )
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != F.lit("")))
-    bound = join_small(data, headers, "file_name", "left")
+    bound = data.join(headers, "file_name", "left")
     bound = bound.where(F.col("_header_line").isNull() | (F.col("line") != F.col("_header_line")))
     bound = bound.withColumn("_raw", F.expr(_fields_sql("line")))
     cols = {}

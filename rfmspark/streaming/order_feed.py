@@ -5,7 +5,8 @@ Each run (a micro-batch, or one incremental batch job) is *folded* into two
 tables under a state folder:
 
 * ``orders/run=<k>``: the run's winning records, meaning each order's latest
-  record in the run when it is newer than every earlier record of that order;
+  record in the run when it is newer than every earlier record of that order,
+  with what it replaces;
 * ``partials/run=<k>``: signed per-(customer, order day) deltas: the winning
   record's contribution, minus the contribution of the version it replaces.
 
@@ -13,7 +14,8 @@ The previous version of an order is looked up in runs before ``k`` only, so a
 run that is replayed after a failure recomputes exactly the same output and
 overwrites its own folders: replays are harmless.  An order whose records
 arrive months apart, or out of order, still ends on its latest record, with
-no lateness limit.  The current tables are aggregates over these folders.
+no lateness limit.  The tables of customers, days and responses are totals of
+these folders, written beside them when a job has read its source.
 Each run reads only the earlier records of the orders it touches (a
 semi-join) and writes output in proportion to its own size.
 """
@@ -76,33 +78,19 @@ def _contribution(df: DataFrame, sign: int) -> DataFrame:
 
 def fold_order_records(spark: SparkSession, records: DataFrame, state: str, run: int) -> None:
     """Fold one run of feed records into the state folder (see module doc)."""
-    records = check_schema(records, FEED_SCHEMA, "order feed")
-    latest = latest_per_key(records, ["order_id"], ORDER_KEY)
+    latest = latest_per_key(check_schema(records, FEED_SCHEMA, "order feed"), ["order_id"], ORDER_KEY)
     earlier = _runs(spark, os.path.join(state, "orders"), before=run)
     if earlier is None:
-        winners = latest
-        replaced = None
-    else:
-        touched = latest.select("order_id")
-        prior = latest_per_key(
-            earlier.drop("run").join(touched, "order_id", "left_semi"), ["order_id"], ORDER_KEY
-        )
-        old = prior.select([F.col(c).alias(f"_old_{c}") for c in prior.columns])
-        joined = latest.join(old, latest["order_id"] == old["_old_order_id"], "left")
-        newer = F.col("_old_order_id").isNull() | (
-            F.struct(*ORDER_KEY) > F.struct(*[F.col(f"_old_{c}") for c in ORDER_KEY])
-        )
-        chosen = joined.where(newer)
-        winners = chosen.select(*FEED_SCHEMA.fieldNames())
-        replaced = chosen.where(F.col("_old_order_id").isNotNull()).select(
-            [F.col(f"_old_{c}").alias(c) for c in FEED_SCHEMA.fieldNames()]
-        )
-    winners.write.mode("overwrite").parquet(os.path.join(state, "orders", f"run={run}"))
-    winners = spark.read.parquet(os.path.join(state, "orders", f"run={run}"))
-    deltas = _contribution(winners, 1)
-    if replaced is not None:
-        deltas = deltas.unionByName(_contribution(replaced, -1))
-    partials = deltas.groupBy("customer_id", "order_date").agg(
+        earlier = spark.createDataFrame([], FEED_SCHEMA)
+    known = earlier.join(latest.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.max(F.struct(*ORDER_KEY, "customer_id", "order_date", "total_price")).alias("replaced")
+    )
+    newer = F.struct(*ORDER_KEY) > F.struct(*[f"replaced.{c}" for c in ORDER_KEY])
+    folder = os.path.join(state, "orders", f"run={run}")
+    latest.join(known, "order_id", "left").where(F.col("replaced").isNull() | newer).write.mode("overwrite").parquet(folder)
+    winners = spark.read.parquet(folder)
+    replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
+    partials = _contribution(winners, 1).unionByName(_contribution(replaced, -1)).groupBy("customer_id", "order_date").agg(
         F.sum("_orders").cast("bigint").alias("orders"),
         F.sum("_revenue").cast("decimal(38,2)").alias("revenue"),
         F.sum("_priced").cast("bigint").alias("priced"),
@@ -110,6 +98,13 @@ def fold_order_records(spark: SparkSession, records: DataFrame, state: str, run:
     partials.write.mode("overwrite").parquet(os.path.join(state, "partials", f"run={run}"))
 
 
+def _stored(table: DataFrame, state: str, name: str) -> DataFrame:
+    """Write ``table`` in the state folder, replacing its last version, and return what was written."""
+    path = os.path.join(state, name)
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def current_orders(spark: SparkSession, state: str) -> DataFrame:
     """The current-orders table: each order's latest record over all runs."""
     runs = _runs(spark, os.path.join(state, "orders"))
@@ -135,25 +130,25 @@ def customer_day_totals(spark: SparkSession, state: str) -> DataFrame:
 
 
 def customer_base(spark: SparkSession, state: str, as_of=AS_OF) -> DataFrame:
-    """Recency, frequency and monetary value per customer; recency is
-    evaluated at read time for ``as_of``."""
+    """Bring the table ``customer_totals`` up to date and return it with the recency at ``as_of``."""
     days = customer_day_totals(spark, state)
-    partials = days.groupBy(F.col("customer_id").alias("customerid")).agg(
+    totals = days.groupBy(F.col("customer_id").alias("customerid")).agg(
         F.max("order_date").alias("lastorderdate"),
         F.sum("orders").cast("bigint").alias("frequency"),
         F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(18,2)").alias("monetary"),
     )
-    return with_recency(partials, as_of).select(*BASE_COLUMNS)
+    return with_recency(_stored(totals, state, "customer_totals"), as_of).select(*BASE_COLUMNS)
 
 
 def daily_revenue(spark: SparkSession, state: str) -> DataFrame:
-    """Orders, revenue and distinct customers per order day (dated orders)."""
+    """Bring the table ``daily_revenue`` up to date and return it: orders, revenue and distinct customers per order day."""
     days = customer_day_totals(spark, state).where(F.col("order_date").isNotNull())
-    return days.groupBy(F.col("order_date").alias("orderdate")).agg(
+    daily = days.groupBy(F.col("order_date").alias("orderdate")).agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(38,2)").alias("revenue"),
         F.count("customer_id").alias("customers"),
     )
+    return _stored(daily, state, "daily_revenue")
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -209,7 +204,7 @@ def run_response_stream(spark: SparkSession, source: str, state: str, checkpoint
 
 
 def response_counts(spark: SparkSession, state: str) -> DataFrame:
-    """Events and distinct customers per campaign, UTC day and response type."""
+    """Bring the table ``response_counts`` up to date and return it: events and customers per campaign, UTC day and type."""
     runs = _runs(spark, os.path.join(state, "pairs"))
     if runs is None:
         return spark.createDataFrame([], "campaign string, responsedate date, responsetype string, "
@@ -217,10 +212,11 @@ def response_counts(spark: SparkSession, state: str) -> DataFrame:
     per_customer = runs.groupBy("campaign", "responsedate", "responsetype", "customer_id").agg(
         F.sum("events").alias("events")
     )
-    return per_customer.groupBy("campaign", "responsedate", "responsetype").agg(
+    counts = per_customer.groupBy("campaign", "responsedate", "responsetype").agg(
         F.sum("events").cast("bigint").alias("events"),
         F.count("customer_id").alias("customers"),
     )
+    return _stored(counts, state, "response_counts")
 
 
 # ---------------------------------------------------------------------------

@@ -6,11 +6,11 @@ import datetime as dt
 import os
 from decimal import Decimal
 
-from rfmspark import jobs
 from rfmspark.operators.latest import merge_order_feed
 from rfmspark.plans.history import month_base
 from rfmspark.plans.model import rfm_base
 from rfmspark.plans.strategy import combined_impact
+from rfmspark.plans.views import register_model_views
 from rfmspark.sources.csv_exports import parse_lines, quarantine, valid_orders, validate
 from rfmspark.sources.sinks import write_table
 from rfmspark.sources.tables import FEED_SCHEMA
@@ -62,7 +62,7 @@ def test_views_follow_the_feed_and_reports_read_few_columns(spark, tmp_path):
     day, folder = dt.date(2024, 1, 5), str(tmp_path)
     feed = f"{folder}/web_orders.parquet"
     spark.createDataFrame([order(1, "a", day, 1)], FEED_SCHEMA).write.parquet(feed)
-    jobs.register_model_views(spark, folder)
+    register_model_views(spark, folder)
     assert spark.table("rfmsegments").count() == 1
     spark.createDataFrame([order(2, "b", day, 2)], FEED_SCHEMA).write.mode("append").parquet(feed)
     assert spark.table("rfmbase").count() == spark.table("rfmsegments").count() == 2
