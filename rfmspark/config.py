@@ -77,6 +77,7 @@ INCREMENTAL_CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 CAMPAIGN_START = dt.date(2026, 1, 5)
 RESPONSE_DAYS = 14
 AB_SALT = "coupon-test-2026"
+FORECAST_LEARNS_FROM = dt.date(2024, 12, 31)
 FOLLOW_UP = (dt.date(2025, 7, 1), dt.date(2026, 1, 1))
 HISTORY_RANGE = (dt.date(2022, 1, 31), dt.date(2025, 12, 31))
 FUTURE_AFTER = dt.date(2025, 12, 31)

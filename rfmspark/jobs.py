@@ -19,10 +19,10 @@ from . import config as C
 from .operators.latest import merge_order_feed
 from .operators.materialize import materialize, require_checkpoint_dir
 from .plans import (
-    approx, campaigns, channels, cohorts, coupons, history, model, overview, retention, segments, strategy, unified,
-    views,
+    approx, campaigns, channels, cohorts, coupons, forecast, history, model, overview, recommendations, retention, segments,
+    strategy, unified, views,
 )
-from .sources import csv_exports, sinks, tables
+from .sources import catalog, csv_exports, sinks, tables
 from .streaming import order_feed
 
 CURRENT_ORDER_COLUMNS = [
@@ -250,6 +250,15 @@ def top_products_by_segment_job(spark: SparkSession, data_dir: str) -> DataFrame
     return strategy.top_products_by_segment(*_segments_and_orders(spark, data_dir))
 
 
+def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations.product_recommendations(current_orders(spark, data_dir))
+
+
+def reorder_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who orders again in the half-year after the snapshot date, learned from the half-year before it."""
+    return forecast.reorder_forecast(merged_once(spark, data_dir), C.FORECAST_LEARNS_FROM, C.SNAPSHOT_AS_OF, C.AS_OF)
+
+
 def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = merged_once(spark, data_dir)
     before = model.rfm_snapshot(orders, C.SNAPSHOT_AS_OF)
@@ -496,6 +505,20 @@ def export_segment_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     return spark.createDataFrame(manifest, "report string, rows bigint, columns int")
 
 
+def rfm_catalog_refresh_job(spark: SparkSession, data_dir: str, table: str = "ecommerce.ecommerce",
+                            cutoff=C.INCREMENTAL_CUTOFF) -> DataFrame:
+    """Load the feed into a named orders table in two parts, split at ``cutoff``, and
+    return the segments that the same views, defined once, show after each load."""
+    feed = tables.read_feed(spark, data_dir)
+    catalog.start_orders(spark, table)
+    views.register_views_over(spark, table)
+    shown = []
+    for number, part in enumerate([F.col("updated_at") < F.lit(cutoff), F.col("updated_at") >= F.lit(cutoff)], 1):
+        catalog.load_records(spark, table, feed.where(part))
+        shown.append(materialize(spark.table("rfmsegments").select(F.lit(number).alias("load"), "*")))
+    return shown[0].union(shown[1])
+
+
 def rfm_segment_build_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF,
                           out_dir: str | None = None) -> DataFrame:
     """The whole scoring job: merge the feed, score and segment every

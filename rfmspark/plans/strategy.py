@@ -70,18 +70,21 @@ def customer_products(orders: DataFrame) -> DataFrame:
     )
 
 
+def favourite_products(per_product: DataFrame, k: int = 1) -> DataFrame:
+    """The ``k`` first rows of each customer in ``customer_products``, by orders, then spend, then name."""
+    w = Window.partitionBy("customer_id").orderBy(
+        F.desc("productorders"), F.desc("productspend"), F.asc("product")
+    )
+    return per_product.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+
+
 def product_affinity(segments: DataFrame, orders: DataFrame, k: int = 1) -> DataFrame:
     """Each customer's top ``k`` products by orders, then spend, then name.
 
     Orders are reduced to one row per customer and product first, so the
     ranking window of even the busiest customer holds one row per product.
     """
-    per_product = customer_products(orders)
-    w = Window.partitionBy("customer_id").orderBy(
-        F.desc("productorders"), F.desc("productspend"), F.asc("product")
-    )
-    top = per_product.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
-    joined = top.withColumnRenamed("customer_id", "customerid").join(
+    joined = favourite_products(customer_products(orders), k).withColumnRenamed("customer_id", "customerid").join(
         segments.select("customerid", "segment"), "customerid"
     )
     return joined.select("customerid", "segment", "product", "productorders", "productspend")

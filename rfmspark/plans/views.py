@@ -74,16 +74,26 @@ def scores_sql(buckets: int = 4) -> str:
 
 
 def register_model_views(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> None:
-    """Publish web_orders_current, rfmbase, rfmscores and rfmsegments for ad hoc SQL."""
+    """Publish web_orders_current, rfmbase, rfmscores and rfmsegments for ad hoc SQL over the feed."""
     feed = table_path(tables_dir, "web_orders")
     latest = ", ".join(f"max_by({c}, struct(updated_at, record_id)) AS {c}" for c in FEED_SCHEMA.fieldNames() if c != "order_id")
+    merged = f"SELECT order_id, {latest} FROM parquet.`{feed}` GROUP BY order_id"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW web_orders_current AS {merged}")
+    register_views_over(spark, "web_orders_current", as_of)
+
+
+def register_views_over(spark: SparkSession, orders: str, as_of: dt.date | None = None) -> None:
+    """Publish rfmbase, rfmscores and rfmsegments over a table of current orders, given by name.
+
+    Without ``as_of``, the analysis date is the latest order date at the time of each query.
+    """
+    today = f"DATE '{as_of.isoformat()}'" if as_of else f"(SELECT max(order_date) FROM {orders})"
     views = {
-        "web_orders_current": f"SELECT order_id, {latest} FROM parquet.`{feed}` GROUP BY order_id",
         "rfmbase": f"""
             SELECT customer_id AS customerid, max(order_date) AS lastorderdate, count(*) AS frequency,
                    CAST(sum(total_price) AS DECIMAL(18,2)) AS monetary,
-                   datediff(DATE '{as_of.isoformat()}', max(order_date)) AS recencydays
-            FROM web_orders_current GROUP BY customer_id""",
+                   datediff({today}, max(order_date)) AS recencydays
+            FROM {orders} GROUP BY customer_id""",
         "rfmscores": scores_sql(),
         "rfmsegments": f"""
             SELECT *, {band_at_least_sql("rfmtotalscore", SEGMENT_RULES, "label")} AS segment,
