@@ -2,7 +2,8 @@
 
 Lines are parsed like log messages by a tree of fixed depth: by their number of
 tokens, then by their leading tokens. Within a leaf, a line joins the template
-it agrees with best, and tokens that differ become variable fields.
+it agrees with best, and tokens that differ become variable fields. All lines of
+a template agree in most of their words, however many join it.
 """
 
 from __future__ import annotations
@@ -24,9 +25,17 @@ DIGIT = re.compile(rb"\d")
 PLACE = "doc_id long, named_id string, text_key long, line int, leaf long"
 
 
-def line_tokens(line: bytes) -> list[bytes]:
+def line_tokens(line: bytes, depth: int) -> tuple[list[bytes], list[bytes]]:
+    """The tokens of a line, and those of them that name its leaf.
+
+    Where more than half of the tokens hold digits, the numbers are what the
+    line says: it has no fields, and all its tokens name the leaf.
+    """
     words = line.split()
-    return [FIELD if DIGIT.search(w) else w for w in words] if DIGIT.search(line) else words
+    if not DIGIT.search(line):
+        return words, words[:depth]
+    tokens = [FIELD if DIGIT.search(w) else w for w in words]
+    return (words, words) if 2 * tokens.count(FIELD) > len(words) else (tokens, tokens[:depth])
 
 
 def signed_hash(text: bytes) -> int:
@@ -35,34 +44,44 @@ def signed_hash(text: bytes) -> int:
 
 
 class Leaf:
-    """The templates of the lines with one length and the same leading tokens."""
+    """The templates of the lines with one length and the same leading tokens, which are left out here."""
 
     def __init__(self, length: int) -> None:
         self.tokens, self.names = np.zeros((4, length), np.int64), np.zeros(4, np.int64)
+        #: The most words that a line of each template has.
+        self.words = np.zeros(4, np.int64)
         self.count = 0
 
     def place(self, tokens: np.ndarray, name: int, alike: float) -> int:
-        """The name of the template that the line joins; its own if it starts one. Zero is a variable field."""
+        """The name of the template that the line joins; its own if it starts one. Zero is a variable field.
+
+        Fields agree with nothing: the words that stay fixed must be ``alike``
+        of the words of each line in the template.
+        """
         known = self.tokens[: self.count]
-        same = ((known == tokens) & (tokens != 0)).sum(axis=1) + (known == 0).sum(axis=1)
-        if self.count and same[best := int(same.argmax())] >= alike * len(tokens):
+        same = ((known == tokens) & (tokens != 0)).sum(axis=1)
+        words = np.maximum(self.words[: self.count], np.count_nonzero(tokens))
+        fits = same >= alike * words
+        if fits.any():
+            best = int(np.where(fits, same, -1).argmax())
             known[best][known[best] != tokens] = 0
+            self.words[best] = words[best]
             return int(self.names[best])
         if self.count == len(self.names):
-            self.tokens, self.names = (np.concatenate([x, np.zeros_like(x)]) for x in (self.tokens, self.names))
-        self.tokens[self.count], self.names[self.count] = tokens, name
+            self.tokens, self.names, self.words = (np.concatenate([x, np.zeros_like(x)]) for x in (self.tokens, self.names, self.words))
+        self.tokens[self.count], self.names[self.count], self.words[self.count] = tokens, name, np.count_nonzero(tokens)
         self.count += 1
         return name
 
 
-def _templates(batches: Iterator[pa.RecordBatch], alike: float) -> Iterator[pa.RecordBatch]:
+def _templates(batches: Iterator[pa.RecordBatch], depth: int, alike: float) -> Iterator[pa.RecordBatch]:
     """The template of each line; lines come sorted by leaf."""
     leaf_key, leaf = None, None
     for batch in batches:
         keys, lines = batch.column("leaf").to_pylist(), batch.column("line_key").to_pylist()
         names = []
         for key, line, tokens in zip(keys, lines, batch.column("tokens"), strict=True):
-            values = tokens.values.to_numpy()
+            values = tokens.values.to_numpy()[depth:]
             if key != leaf_key or leaf.tokens.shape[1] != len(values):
                 leaf_key, leaf = key, Leaf(len(values))
             names.append(leaf.place(values, line, alike))
@@ -80,8 +99,9 @@ def _parse(batches: Iterator[pa.RecordBatch], depth: int, with_tokens: bool) ->
         for *key, text, busy in zip(*keys, batch.column("text"), wanted, strict=True):
             lines = (text.as_py() or "").encode("utf-8", "replace").split(b"\n")
             for number in busy if with_tokens else range(len(lines)):
-                if words := line_tokens(lines[number]):
-                    leaf = signed_hash(b"%d " % len(words) + b" ".join(words[:depth]))
+                words, leading = line_tokens(lines[number], depth)
+                if words:
+                    leaf = signed_hash(b"%d " % len(words) + b" ".join(leading))
                     row = (*key, number, leaf)
                     if with_tokens:
                         row += signed_hash(b" ".join(words)), [0 if w == FIELD else signed_hash(w) for w in words]
@@ -94,8 +114,10 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, depth: int =
     """The documents without lines whose template recurs in ``least_documents`` documents or more.
 
     Tokens are split at white space; one with a digit is a variable field from
-    the start. A line joins a template of its leaf if at least ``alike`` of its
-    tokens agree. The first place of a recurring template, by doc_id (null
+    the start, save in lines that are numbers for the most part, which recur
+    only as they stand. Lines of one template have the same first ``depth``
+    tokens, and at least ``alike`` of the words after these agree in all of
+    them. The first place of a recurring template, by doc_id (null
     first), text and line, stays, so that no text is lost altogether. Blank
     lines stay.
 
@@ -124,7 +146,7 @@ def drop_recurring_lines(docs: DataFrame, least_documents: int = 5, depth: int =
         parsed.select("leaf", "line_key", "tokens").dropDuplicates(["leaf", "line_key"])
         .repartition("leaf")
         .sortWithinPartitions("leaf", "line_key")
-        .mapInArrow(lambda batches: _templates(batches, alike), "line_key long, template long")
+        .mapInArrow(lambda batches: _templates(batches, depth, alike), "line_key long, template long")
     )
     place = F.struct("doc_id", "text_key", "line").alias("place")
     named = parsed.select(place, "named_id", "text_key", "line_key").join(templates, "line_key")
