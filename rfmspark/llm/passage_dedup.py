@@ -46,7 +46,7 @@ def repeated_in_shard(table: pa.Table, length: int) -> np.ndarray:
     whole = hasher.of(windows[extend], windows[extend] + length)
     doc = table["doc_id"].combine_chunks()
     known = np.asarray(doc.is_valid())
-    in_run = windows[extend] - bounds[row[extend]] + table["skip"].to_numpy()[row[extend]]
+    in_run = windows[extend] - bounds[row[extend]]
     place = [table[c].to_numpy()[row[extend]] for c in ("start", "text_key")]
     order = np.lexsort(
         [in_run + place[0], place[1], np.asarray(doc.fill_null(0))[row[extend]], known[row[extend]], whole]

@@ -11,10 +11,12 @@ shards instead:
 2. Runs whose core occurs once in the corpus hold no repeated window. Of the
    others, runs with equal texts are stored once, as a chunk with its number
    of places and its first place.
-3. Chunks with equal cores go to one shard, where the caller's function finds
-   the repeated windows. A core shared by very many different chunks is split
-   by narrower runs with longer cores.
-4. The findings return to all runs of a chunk and are joined to their texts.
+3. A core shared by very many different chunks is crowded. Its runs are cut to
+   narrower ones with longer cores, which go through step 2 in their place; if
+   a core is still crowded, to single windows, which are their own cores.
+4. Chunks with equal cores go to one shard, where the caller's function finds
+   the repeated windows.
+5. The findings return to all runs of a chunk and are joined to their texts.
 
 Documents are told apart by id and text; rows that agree in both are equal
 places of their own. A null text is empty.
@@ -36,10 +38,7 @@ from rfmspark.operators.materialize import materialize
 BATCH = 200_000
 
 RUNS = "doc_id long, text_key long, start int, size int, anchor int, core long, chunk long"
-CHUNKS = (
-    "shard_key long, core long, chunk long, places long, doc_id long, text_key long, start int, skip int, size int, "
-    "symbols binary"
-)
+CHUNKS = "core long, chunk long, places long, doc_id long, text_key long, start int, size int, symbols binary"
 FOUND = "core long, chunk long, doc_id long, text_key long, start int, spans array<int>"
 
 
@@ -111,38 +110,62 @@ def find_runs(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iter
         )
 
 
-def _cut_chunks(batches: Iterator[pa.RecordBatch], unit: str, window: int, narrow: int) -> Iterator[pa.RecordBatch]:
-    """Texts of the wanted runs; those of crowded cores in narrower runs with longer cores."""
+def narrower_runs(batches: Iterator[pa.RecordBatch], unit: str, window: int, width: int) -> Iterator[pa.RecordBatch]:
+    """The wanted runs, cut wherever the distance to the anchor is a multiple of ``width``.
+
+    Equal windows lie at equal distances, so they stay together. All windows
+    of a cut run contain its core of ``window - width + 1`` symbols.
+    """
     words, hasher = WindowHash(), WindowHash()
+    for batch in slices(batches, "text", BATCH):
+        seq = Sequence(batch.column("text"), unit, words)
+        hasher.load(seq.symbols)
+        wanted = batch.column("wanted")
+        row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
+        start, size, anchor = (wanted.flatten().field(k).to_numpy().astype(np.int64) for k in range(3))
+        pieces = anchor // width - (anchor - size + 1) // width + 1
+        run = np.repeat(np.arange(len(row)), pieces)
+        piece = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        last = anchor[run] % width + width * piece
+        skip = np.maximum(0, last - width + 1)
+        count = np.minimum(size[run], last + 1) - skip
+        row, start = row[run], start[run]
+        begin = seq.bounds[row] + start
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("doc_id").take(pa.array(row)),
+                batch.column("text_key").take(pa.array(row)),
+                pa.array((start + skip).astype(np.int32)),
+                pa.array(count.astype(np.int32)),
+                pa.array((anchor[run] - skip).astype(np.int32)),
+                pa.array(hasher.of(begin + last, begin + last - width + 1 + window).view(np.int64)),
+                pa.array(hasher.of(begin + skip, begin + skip + count + window - 1).view(np.int64)),
+            ],
+            names=["doc_id", "text_key", "start", "size", "anchor", "core", "chunk"],
+        )
+
+
+def _cut_chunks(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
+    """Texts of the wanted runs."""
+    words = WindowHash()
     schema = pa.schema(
         [(n, pa.binary() if t == "binary" else pa.int32() if t == "int" else pa.int64()) for n, t in map(str.split, CHUNKS.split(", "))]
     )
     for batch in slices(batches, "text", BATCH):
         seq = Sequence(batch.column("text"), unit, words)
-        hasher.load(seq.symbols)
         out = []
         ids, keys, wants = (batch.column(c).to_pylist() for c in ("doc_id", "text_key", "wanted"))
         for doc_id, text_key, base, wanted in zip(ids, keys, seq.bounds.tolist(), wants, strict=False):
             for run in wanted:
-                begin, size, anchor = base + run["start"], run["size"], run["anchor"]
-                cuts = [(0, size, run["core"])]
-                if run["crowded"]:
-                    cuts = []
-                    for block in range((anchor - size + 1) // narrow, anchor // narrow + 1):
-                        last = anchor - block * narrow
-                        shared = np.array([begin + last]), np.array([begin + last - narrow + 1 + window])
-                        skip = max(0, last - narrow + 1)
-                        cuts.append((skip, min(size, last + 1) - skip, int(hasher.of(*shared).view(np.int64)[0])))
-                for skip, count, key in cuts:
-                    text = seq.text(begin + skip, begin + skip + count + window - 1)
-                    place = doc_id, text_key, run["start"]
-                    out.append((key, run["core"], run["chunk"], run["places"], *place, skip, count, text))
+                begin, size = base + run["start"], run["size"]
+                text = seq.text(begin, begin + size + window - 1)
+                out.append((run["core"], run["chunk"], run["places"], doc_id, text_key, run["start"], size, text))
         columns = zip(*out, strict=True) if out else [[]] * len(schema)
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Sorted chunks in tables of about ``size`` bytes that never part a shard key."""
+    """Sorted chunks in tables of about ``size`` bytes that never part a core."""
     held: list[pa.RecordBatch] = []
     held_bytes = 0
     for batch in batches:
@@ -152,7 +175,7 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         held_bytes += batch.column("symbols").nbytes
         if held_bytes < size:
             continue
-        keys = batch.column("shard_key").to_numpy()
+        keys = batch.column("core").to_numpy()
         cut = int(np.searchsorted(keys, keys[-1]))
         if not cut:
             continue
@@ -173,7 +196,7 @@ def _found(table: pa.Table, repeated: np.ndarray) -> pa.RecordBatch:
     opens = np.flatnonzero(repeated & (new_row | ~np.r_[False, repeated[:-1]]))
     closes = np.flatnonzero(repeated & np.r_[new_row[1:] | ~repeated[1:], True]) + 1
     of = row[opens]
-    spans = np.stack([opens - bounds[of] + table["skip"].to_numpy()[of], closes - opens], axis=1).astype(np.int32)
+    spans = np.stack([opens - bounds[of], closes - opens], axis=1).astype(np.int32)
     offsets = (2 * np.searchsorted(of, np.arange(len(sizes) + 1))).astype(np.int32)
     names = ["core", "chunk", "doc_id", "text_key", "start"]
     columns = [table[n].combine_chunks() for n in names]
@@ -191,6 +214,38 @@ def keyed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
+def _shared_runs(
+    docs: DataFrame, runs: DataFrame, unit: str, window: int, widths: list[int], crowd: int
+) -> tuple[DataFrame, DataFrame]:
+    """The runs whose core occurs twice at least, and their chunks; runs of crowded cores are cut to ``widths`` in turn."""
+    shared = runs.groupBy("core").count().filter("count > 1").select("core")
+    runs = materialize(runs.join(shared, "core", "left_semi"))
+    chunks = materialize(
+        runs.groupBy("core", "chunk").agg(
+            F.count("*").alias("places"), F.min(F.struct("doc_id", "text_key", "start", "size")).alias("first")
+        )
+    )
+    if not widths:
+        return runs, chunks
+    crowded = materialize(chunks.groupBy("core").count().filter(F.col("count") > crowd).select("core"))
+    if crowded.isEmpty():
+        return runs, chunks
+    # Repeated rows bring equal runs; each row cuts them once.
+    wanted = (
+        runs.join(crowded, "core", "left_semi")
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_set(F.struct("start", "size", "anchor")).alias("wanted"))
+    )
+    cut = _by_document(docs, wanted, "inner").mapInArrow(
+        lambda batches: narrower_runs(batches, unit, window, widths[0]), RUNS
+    )
+    cut_runs, cut_chunks = _shared_runs(docs, cut, unit, window, widths[1:], crowd)
+    return (
+        runs.join(crowded, "core", "left_anti").unionByName(cut_runs),
+        chunks.join(crowded, "core", "left_anti").unionByName(cut_chunks),
+    )
+
+
 def with_repeats(
     docs: DataFrame,
     unit: str,
@@ -211,28 +266,18 @@ def with_repeats(
     Adds repeats: an array of (start, spans), null if there are none, where
     spans holds pairs of an offset from start and a number of window starts.
     """
-    narrow = max(1, window // 25)
+    widths = sorted({1, max(1, window // 25)}, reverse=True)
     runs = docs.mapInArrow(lambda batches: find_runs(batches, unit, window), RUNS)
-    shared = runs.groupBy("core").count().filter("count > 1").select("core")
-    runs = materialize(runs.join(shared, "core", "left_semi"))
-    chunks = materialize(
-        runs.groupBy("core", "chunk").agg(
-            F.count("*").alias("places"), F.min(F.struct("doc_id", "text_key", "start", "size", "anchor")).alias("first")
-        )
-    )
-    crowded = chunks.groupBy("core").count().filter(F.col("count") > crowd).select("core", F.lit(True).alias("crowded"))
+    runs, chunks = _shared_runs(docs, runs, unit, window, widths, crowd)
     wanted = (
-        chunks.join(crowded, "core", "left")
-        .select("core", "chunk", "places", "first.*", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+        chunks.select("core", "chunk", "places", "first.*")
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "size", "anchor", "core", "chunk", "places", "crowded")).alias("wanted"))
-    )
-    texts = _by_document(docs, wanted, "inner").mapInArrow(
-        lambda batches: _cut_chunks(batches, unit, window, narrow), CHUNKS
+        .agg(F.collect_list(F.struct("start", "size", "core", "chunk", "places")).alias("wanted"))
     )
+    texts = _by_document(docs, wanted, "inner").mapInArrow(lambda batches: _cut_chunks(batches, unit, window), CHUNKS)
     found = (
-        texts.repartition("shard_key")
-        .sortWithinPartitions("shard_key")
+        texts.repartition("core")
+        .sortWithinPartitions("core")
         .mapInArrow(lambda batches: (_found(t, judge(t)) for t in _shards(batches, shard_bytes)), FOUND)
     )
     spans = F.col("f.spans")

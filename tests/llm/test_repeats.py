@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -83,6 +84,24 @@ def test_repeated_passages(spark, crowd, monkeypatch):
     assert sorted(map(tuple, got), key=str) == sorted((expected[r[0], r[1] or ""] for r in rows), key=str)
 
 
+@pytest.mark.parametrize(("unit", "window"), [("byte", 60), ("word", 10)])
+def test_common_passage_is_spread(spark, unit, window):
+    """However many texts share a passage, few chunks of one core meet; the texts are made up."""
+    rng = random.Random(3)
+    noise = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(40))
+    passage = noise()
+    docs = spark.createDataFrame([(k, f"{noise()} {passage} {noise()}") for k in range(60)], "doc_id long, text string")
+
+    def judge(table):
+        most = max(Counter(table["core"].to_pylist()).values())
+        if most > 8:
+            raise ValueError(f"{most} chunks of one core")
+        return np.ones(sum(table["size"].to_pylist()), bool)
+
+    found = repeats.with_repeats(repeats.keyed_documents(docs), unit, window, judge, keep_first=False, crowd=8)
+    assert found.filter("size(repeats) > 0").count() == 60
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
