@@ -37,7 +37,7 @@ from rfmspark.operators.materialize import materialize
 #: Text handled at once in a task, in bytes.
 BATCH = 200_000
 
-RUNS = "doc_id long, text_key long, start int, size int, anchor int, core long, chunk long"
+RUNS = "doc_id long, text_key long, start int, size int, core long, chunk long"
 CHUNKS = "core long, chunk long, places long, doc_id long, text_key long, start int, size int, symbols binary"
 FOUND = "core long, chunk long, doc_id long, text_key long, start int, spans array<int>"
 
@@ -77,8 +77,30 @@ def _lowest(values: np.ndarray, reach: int) -> np.ndarray:
     return (best & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
 
 
-def find_runs(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
-    """Runs of windows with one anchor, with hashes of their cores and texts."""
+def _cut_runs(start: np.ndarray, size: np.ndarray, anchor: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """Runs cut wherever the distance to the anchor is a multiple of ``width``.
+
+    Equal windows lie at equal distances, so they stay together. Returns each
+    piece's run, start and size, and the start of the ``window - width + 1``
+    symbols that all its windows contain.
+    """
+    ahead = anchor - start
+    pieces = ahead // width - (ahead - size + 1) // width + 1
+    run = np.repeat(np.arange(len(start)), pieces)
+    piece = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    last = ahead[run] % width + width * piece
+    skip = np.maximum(0, last - width + 1)
+    return run, start[run] + skip, np.minimum(size[run], last + 1) - skip, start[run] + last
+
+
+def find_runs(
+    batches: Iterator[pa.RecordBatch], unit: str, window: int, cuts: tuple[tuple[np.ndarray, int], ...] = ()
+) -> Iterator[pa.RecordBatch]:
+    """Runs of windows with one anchor, with hashes of their cores and texts.
+
+    Each of ``cuts`` in turn keeps only the runs with the given cores, cut to
+    narrower ones of the given width.
+    """
     reach = max(1, 4 * window // 5)
     core_size = window - reach + 1
     gram = min(16, core_size)
@@ -96,52 +118,22 @@ def find_runs(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iter
         first = np.flatnonzero(np.r_[True, (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1])])
         size = np.diff(np.r_[first, len(row)])
         start, anchor, row = windows[first], anchor[first], row[first]
+        core = hasher.of(anchor, anchor + core_size).view(np.int64)
+        for crowded, width in cuts:
+            of = np.flatnonzero(np.isin(core, crowded))
+            run, start, size, shared = _cut_runs(start[of], size[of], anchor[of], width)
+            anchor, row = anchor[of[run]], row[of[run]]
+            core = hasher.of(shared, shared + window - width + 1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id").take(pa.array(row)),
                 batch.column("text_key").take(pa.array(row)),
                 pa.array((start - seq.bounds[row]).astype(np.int32)),
                 pa.array(size.astype(np.int32)),
-                pa.array((anchor - start).astype(np.int32)),
-                pa.array(hasher.of(anchor, anchor + core_size).view(np.int64)),
+                pa.array(core),
                 pa.array(hasher.of(start, start + size + window - 1).view(np.int64)),
             ],
-            names=["doc_id", "text_key", "start", "size", "anchor", "core", "chunk"],
-        )
-
-
-def narrower_runs(batches: Iterator[pa.RecordBatch], unit: str, window: int, width: int) -> Iterator[pa.RecordBatch]:
-    """The wanted runs, cut wherever the distance to the anchor is a multiple of ``width``.
-
-    Equal windows lie at equal distances, so they stay together. All windows
-    of a cut run contain its core of ``window - width + 1`` symbols.
-    """
-    words, hasher = WindowHash(), WindowHash()
-    for batch in slices(batches, "text", BATCH):
-        seq = Sequence(batch.column("text"), unit, words)
-        hasher.load(seq.symbols)
-        wanted = batch.column("wanted")
-        row = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-        start, size, anchor = (wanted.flatten().field(k).to_numpy().astype(np.int64) for k in range(3))
-        pieces = anchor // width - (anchor - size + 1) // width + 1
-        run = np.repeat(np.arange(len(row)), pieces)
-        piece = np.arange(len(run)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        last = anchor[run] % width + width * piece
-        skip = np.maximum(0, last - width + 1)
-        count = np.minimum(size[run], last + 1) - skip
-        row, start = row[run], start[run]
-        begin = seq.bounds[row] + start
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id").take(pa.array(row)),
-                batch.column("text_key").take(pa.array(row)),
-                pa.array((start + skip).astype(np.int32)),
-                pa.array(count.astype(np.int32)),
-                pa.array((anchor[run] - skip).astype(np.int32)),
-                pa.array(hasher.of(begin + last, begin + last - width + 1 + window).view(np.int64)),
-                pa.array(hasher.of(begin + skip, begin + skip + count + window - 1).view(np.int64)),
-            ],
-            names=["doc_id", "text_key", "start", "size", "anchor", "core", "chunk"],
+            names=["doc_id", "text_key", "start", "size", "core", "chunk"],
         )
 
 
@@ -215,9 +207,10 @@ def keyed_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def _shared_runs(
-    docs: DataFrame, runs: DataFrame, unit: str, window: int, widths: list[int], crowd: int
+    docs: DataFrame, unit: str, window: int, widths: list[int], crowd: int, cuts: tuple[tuple[np.ndarray, int], ...] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The runs whose core occurs twice at least, and their chunks; runs of crowded cores are cut to ``widths`` in turn."""
+    runs = docs.mapInArrow(lambda batches: find_runs(batches, unit, window, cuts), RUNS)
     shared = runs.groupBy("core").count().filter("count > 1").select("core")
     runs = materialize(runs.join(shared, "core", "left_semi"))
     chunks = materialize(
@@ -227,22 +220,14 @@ def _shared_runs(
     )
     if not widths:
         return runs, chunks
+    # Each has more than ``crowd`` chunks, so they are few beside the corpus and can go to every task.
     crowded = materialize(chunks.groupBy("core").count().filter(F.col("count") > crowd).select("core"))
-    if crowded.isEmpty():
+    cores = np.array([r.core for r in crowded.collect()], np.int64)
+    if not len(cores):
         return runs, chunks
-    # Repeated rows bring equal runs; each row cuts them once.
-    wanted = (
-        runs.join(crowded, "core", "left_semi")
-        .groupBy("doc_id", "text_key")
-        .agg(F.collect_set(F.struct("start", "size", "anchor")).alias("wanted"))
-    )
-    cut = _by_document(docs, wanted, "inner").mapInArrow(
-        lambda batches: narrower_runs(batches, unit, window, widths[0]), RUNS
-    )
-    cut_runs, cut_chunks = _shared_runs(docs, cut, unit, window, widths[1:], crowd)
-    return (
-        runs.join(crowded, "core", "left_anti").unionByName(cut_runs),
-        chunks.join(crowded, "core", "left_anti").unionByName(cut_chunks),
+    narrower = _shared_runs(docs, unit, window, widths[1:], crowd, (*cuts, (cores, widths[0])))
+    return tuple(
+        x.join(F.broadcast(crowded), "core", "left_anti").unionByName(y) for x, y in zip((runs, chunks), narrower, strict=True)
     )
 
 
@@ -267,8 +252,7 @@ def with_repeats(
     spans holds pairs of an offset from start and a number of window starts.
     """
     widths = sorted({1, max(1, window // 25)}, reverse=True)
-    runs = docs.mapInArrow(lambda batches: find_runs(batches, unit, window), RUNS)
-    runs, chunks = _shared_runs(docs, runs, unit, window, widths, crowd)
+    runs, chunks = _shared_runs(docs, unit, window, widths, crowd)
     wanted = (
         chunks.select("core", "chunk", "places", "first.*")
         .groupBy("doc_id", "text_key")
