@@ -138,8 +138,8 @@ def find_runs(
 
 
 def _cut_chunks(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> Iterator[pa.RecordBatch]:
-    """Texts of the wanted runs."""
-    words = WindowHash()
+    """Texts of the wanted runs; of rows that agree in id and text, only the first is cut."""
+    words, seen = WindowHash(), set()
     schema = pa.schema(
         [(n, pa.binary() if t == "binary" else pa.int32() if t == "int" else pa.int64()) for n, t in map(str.split, CHUNKS.split(", "))]
     )
@@ -148,6 +148,9 @@ def _cut_chunks(batches: Iterator[pa.RecordBatch], unit: str, window: int) -> It
         out = []
         ids, keys, wants = (batch.column(c).to_pylist() for c in ("doc_id", "text_key", "wanted"))
         for doc_id, text_key, base, wanted in zip(ids, keys, seq.bounds.tolist(), wants, strict=False):
+            if (doc_id, text_key) in seen:
+                continue
+            seen.add((doc_id, text_key))
             for run in wanted:
                 begin, size = base + run["start"], run["size"]
                 text = seq.text(begin, begin + size + window - 1)
@@ -179,6 +182,13 @@ def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _each_once(table: pa.Table) -> pa.Table:
+    """Sorted chunks without those that another task has cut from a repeated row as well."""
+    core, chunk = table["core"].to_numpy(), table["chunk"].to_numpy()
+    new = np.r_[True, (core[1:] != core[:-1]) | (chunk[1:] != chunk[:-1])]
+    return table if new.all() else table.filter(pa.array(new))
+
+
 def _found(table: pa.Table, repeated: np.ndarray) -> pa.RecordBatch:
     """One row per chunk; spans holds the start and length of each run of repeated windows."""
     sizes = table["size"].to_numpy()
@@ -261,8 +271,8 @@ def with_repeats(
     texts = _by_document(docs, wanted, "inner").mapInArrow(lambda batches: _cut_chunks(batches, unit, window), CHUNKS)
     found = (
         texts.repartition("core")
-        .sortWithinPartitions("core")
-        .mapInArrow(lambda batches: (_found(t, judge(t)) for t in _shards(batches, shard_bytes)), FOUND)
+        .sortWithinPartitions("core", "chunk")
+        .mapInArrow(lambda batches: (_found(t, judge(t)) for t in map(_each_once, _shards(batches, shard_bytes))), FOUND)
     )
     spans = F.col("f.spans")
     if keep_first:
@@ -274,7 +284,7 @@ def with_repeats(
         .select("r.doc_id", "r.text_key", "r.start", spans.alias("spans"))
         .filter(F.size("spans") > 0)
         .groupBy("doc_id", "text_key")
-        .agg(F.collect_list(F.struct("start", "spans")).alias("repeats"))
+        .agg(F.collect_set(F.struct("start", "spans")).alias("repeats"))
     )
     return _by_document(docs, repeats, "left")
 

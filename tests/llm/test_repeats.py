@@ -84,6 +84,18 @@ def test_repeated_passages(spark, crowd, monkeypatch):
     assert sorted(map(tuple, got), key=str) == sorted((expected[r[0], r[1] or ""] for r in rows), key=str)
 
 
+@pytest.mark.parametrize("crowd", [5000, 1])
+def test_repeated_rows_keep_their_text(spark, crowd, monkeypatch):
+    """A row that stands in the table three times is one document, whose made-up words occur nowhere earlier."""
+    monkeypatch.setattr(repeats.with_repeats, "__defaults__", (crowd, 300))
+    text = " ".join(f"w{k}" for k in range(50))
+    rows = [(1, text)] * 3 + [(2, f"x {text} y")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.kept) for r in got) == [(1, text)] * 3 + [(2, "x y")]
+    got = remove_repeated_bytes(spark.createDataFrame(rows[:3], "doc_id long, text string"), 40).collect()
+    assert [r.n_removed for r in got] == [len(text)] * 3
+
+
 @pytest.mark.parametrize(("unit", "window"), [("byte", 60), ("word", 10)])
 def test_common_passage_is_spread(spark, unit, window):
     """However many texts share a passage, few chunks of one core meet; the texts are made up."""
