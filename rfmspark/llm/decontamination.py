@@ -133,5 +133,7 @@ def benchmark_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item. Documents are told apart by doc_id; those without one stay."""
-    return docs.join(benchmark_matches(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that hold no benchmark item. Their texts alone decide; ids may be null or repeated."""
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = benchmark_matches(texts, items).select(F.col("doc_id").alias("found_text")).distinct()
+    return docs.join(found, F.xxhash64(docs["text"]) == found["found_text"], "left_anti")

@@ -52,3 +52,12 @@ def test_leaking_documents(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r[0] for r in rows if (r[0] or 0) < 100}
     assert benchmark_matches(docs.limit(0), table).count() == benchmark_matches(docs, table.limit(0)).count() == 0
     assert plain(" A-b\tÉ ") == "a b é"
+
+
+def test_each_row_is_decided_by_its_text(spark):
+    """A made-up item leaks into a row without an id and into one that shares its id with a clean row."""
+    item = "which of these rivers flows through the old town"
+    rows = [(None, f"x {item} y"), (None, "clean"), (1, f"{item} z"), (1, "clean too"), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_contaminated(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "clean"), (1, "clean too"), (2, None)}
