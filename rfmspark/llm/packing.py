@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+import types
 import zlib
 from collections.abc import Iterator
 
@@ -32,7 +34,7 @@ class WordIds(dict):
     normalizer and go to the vocabulary's model in parts.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 2_000_000) -> None:
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000) -> None:
         super().__init__()
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,11 +61,23 @@ class WordIds(dict):
         return ids
 
 
+def words_of_worker(tokenizer_file: str) -> WordIds:
+    """The ids that earlier tasks of this Python worker have looked up already, at most ``WordIds.most`` words.
+
+    Functions travel to the workers by value, with new globals for each task, so
+    the ids are kept in a module of their own.
+    """
+    kept = sys.modules.setdefault("kept_word_ids", types.ModuleType("kept_word_ids"))
+    if tokenizer_file not in vars(kept):
+        vars(kept)[tokenizer_file] = WordIds(tokenizer_file)
+    return vars(kept)[tokenizer_file]
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, length: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's token ids and a final id 0, cut into pieces of at most ``length`` ids."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_file)
+        words = words_of_worker(tokenizer_file)
         names = [x.split()[0] for x in PIECES.split(", ")]
         for batch in batches:
             rows = []
