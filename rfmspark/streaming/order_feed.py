@@ -2,22 +2,18 @@
 from the order feed, in batch runs or as a Structured Streaming query.
 
 Each run (a micro-batch, or one incremental batch job) is *folded* into two
-tables under a state folder:
-
-* ``orders/run=<k>``: the run's winning records, meaning each order's latest
-  record in the run when it is newer than every earlier record of that order,
-  with what it replaces;
-* ``partials/run=<k>``: signed per-(customer, order day) deltas: the winning
-  record's contribution, minus the contribution of the version it replaces.
-
-The previous version of an order is looked up in runs before ``k`` only, so a
-run that is replayed after a failure recomputes exactly the same output and
-overwrites its own folders: replays are harmless.  An order whose records
-arrive months apart, or out of order, still ends on its latest record, with
-no lateness limit.  The tables of customers, days and responses are totals of
-these folders, written beside them when a job has read its source.
-Each run reads only the earlier records of the orders it touches (a
-semi-join) and writes output in proportion to its own size.
+block tables under a state folder:
+
+* ``orders``: every order's latest record. Orders numbered one after the other
+  share a block, so new records touch the last blocks and those of the few older
+  orders whose status changed;
+* ``customers``: each customer's totals, and their orders and revenue per day.
+
+A run reads only the blocks that its records belong to. What it changes in an
+order is carried over to the customer as a difference, so the order history is
+never summed again. A run that is replayed after a failure starts from the state
+before it: replays are harmless. An order whose records arrive months apart, or
+out of order, still ends on its latest record, with no lateness limit.
 """
 
 from __future__ import annotations
@@ -26,17 +22,39 @@ import hashlib
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import AS_OF
-from ..operators.latest import latest_per_key
+from ..operators.materialize import materialize
 from ..plans.model import BASE_COLUMNS, CURRENT_ORDERS_SQL, with_recency
 from ..sources.sinks import output_root
 from ..sources.tables import FEED_SCHEMA, RESPONSES_SCHEMA, check_schema
+from .block_table import BlockTable
 
 ORDER_KEY = ["updated_at", "record_id"]
+#: Digits at the end of an order number that don't count for its block: 100,000 orders share one.
+BLOCK_DIGITS = 5
+CUSTOMER_BLOCKS = 64
+DAY = T.StructType(
+    [
+        T.StructField("order_date", T.DateType()),
+        T.StructField("orders", T.LongType()),
+        T.StructField("revenue", T.DecimalType(38, 2)),
+        T.StructField("priced", T.LongType()),
+    ]
+)
+CUSTOMER_SCHEMA = T.StructType(
+    [
+        T.StructField("customerid", T.LongType()),
+        T.StructField("lastorderdate", T.DateType()),
+        T.StructField("frequency", T.LongType()),
+        T.StructField("monetary", T.DecimalType(18, 2)),
+        T.StructField("days", T.ArrayType(DAY)),
+    ]
+)
 
 
 def state_folder(spark: SparkSession, name: str, source: str) -> str:
@@ -45,17 +63,14 @@ def state_folder(spark: SparkSession, name: str, source: str) -> str:
     return os.path.join(output_root(spark), "rfm_state", f"{name}-{tag}")
 
 
-def _runs(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+def _runs(spark: SparkSession, path: str) -> DataFrame | None:
     """The run folders under ``path``, or None before the first run."""
     try:
-        df = spark.read.option("basePath", path).parquet(path)
+        return spark.read.option("basePath", path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    if before is not None:
-        df = df.where(F.col("run") < F.lit(before))
-    return df
 
 
 def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
@@ -66,36 +81,80 @@ def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
         raise TimeoutError(f"the stream has not read its whole source in {timeout_s} seconds; run it again to go on")
 
 
+def order_table(spark: SparkSession, state: str) -> BlockTable:
+    return BlockTable(spark, os.path.join(state, "orders"), FEED_SCHEMA)
+
+
+def customer_table(spark: SparkSession, state: str) -> BlockTable:
+    return BlockTable(spark, os.path.join(state, "customers"), CUSTOMER_SCHEMA)
+
+
+def _order_block(digits: int) -> Column:
+    """The order number without its last digits, as a folder name."""
+    return F.concat(F.lit("o"), F.expr(f"regexp_replace(left(coalesce(order_id, ''), length(order_id) - {digits}), '[^0-9A-Za-z-]', '_')"))
+
+
+def _customer_block(customer: str) -> Column:
+    return F.concat(F.lit("c"), F.pmod(F.xxhash64(customer), F.lit(CUSTOMER_BLOCKS)))
+
+
 def _contribution(df: DataFrame, sign: int) -> DataFrame:
     return df.select(
-        "customer_id",
+        F.col("customer_id").alias("customerid"),
         "order_date",
-        F.lit(sign).alias("_orders"),
-        (F.col("total_price") * F.lit(sign)).alias("_revenue"),
-        F.when(F.col("total_price").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("_priced"),
+        F.lit(sign).alias("orders"),
+        (F.col("total_price") * F.lit(sign)).alias("revenue"),
+        F.when(F.col("total_price").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).alias("priced"),
     )
 
 
-def fold_order_records(spark: SparkSession, records: DataFrame, state: str, run: int) -> None:
-    """Fold one run of feed records into the state folder (see module doc)."""
-    latest = latest_per_key(check_schema(records, FEED_SCHEMA, "order feed"), ["order_id"], ORDER_KEY)
-    earlier = _runs(spark, os.path.join(state, "orders"), before=run)
-    if earlier is None:
-        earlier = spark.createDataFrame([], FEED_SCHEMA)
-    known = earlier.join(latest.select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
-        F.max(F.struct(*ORDER_KEY, "customer_id", "order_date", "total_price")).alias("replaced")
-    )
-    newer = F.struct(*ORDER_KEY) > F.struct(*[f"replaced.{c}" for c in ORDER_KEY])
-    folder = os.path.join(state, "orders", f"run={run}")
-    latest.join(known, "order_id", "left").where(F.col("replaced").isNull() | newer).write.mode("overwrite").parquet(folder)
-    winners = spark.read.parquet(folder)
-    replaced = winners.where(F.col("replaced").isNotNull()).select("replaced.*")
-    partials = _contribution(winners, 1).unionByName(_contribution(replaced, -1)).groupBy("customer_id", "order_date").agg(
-        F.sum("_orders").cast("bigint").alias("orders"),
-        F.sum("_revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("_priced").cast("bigint").alias("priced"),
+def _per_day(contributions: DataFrame) -> DataFrame:
+    """Contributions added up per customer and day, without those that cancel out."""
+    return contributions.groupBy("customerid", "order_date").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.sum("priced").cast("bigint").alias("priced"),
+    ).where("orders <> 0 OR revenue <> 0 OR priced <> 0")
+
+
+def _touched(rows: DataFrame, block: Column) -> list[str]:
+    return [r.block for r in rows.select(block.alias("block")).distinct().collect()]
+
+
+def fold_order_records(spark: SparkSession, records: DataFrame, state: str, run: int, block_digits: int = BLOCK_DIGITS) -> None:
+    """Fold one run of feed records into the state folder (see module doc).
+
+    ``block_digits`` must stay the same for a state folder.
+    """
+    records = check_schema(records, FEED_SCHEMA, "order feed")
+    block = _order_block(block_digits)
+    orders = order_table(spark, state)
+    version, touched = orders.version(before=run), _touched(records, block)
+    before = F.struct(*ORDER_KEY, "customer_id", "order_date", "total_price")
+    both = records.withColumn("was", F.lit(None)).unionByName(orders.read(version, touched).withColumn("was", before))
+    latest = both.groupBy("order_id").agg(
+        F.max_by(F.struct(*[c for c in FEED_SCHEMA.fieldNames() if c != "order_id"]), F.struct(*ORDER_KEY)).alias("now"), F.max("was").alias("was")
+    ).select("order_id", "now.*", "was")
+    written = orders.replace(run, version, touched, latest.withColumn("block", block))
+
+    newer = F.struct(*ORDER_KEY) > F.struct(*[f"was.{c}" for c in ORDER_KEY])
+    changed = written.where(F.col("was").isNull() | newer)
+    undone = changed.where(F.col("was").isNotNull()).select("was.*")
+    _fold_customers(spark, materialize(_per_day(_contribution(changed, 1).unionByName(_contribution(undone, -1)))), state, run)
+
+
+def _fold_customers(spark: SparkSession, changes: DataFrame, state: str, run: int) -> None:
+    """Add changes per customer and day to the totals. A customer has at most one entry a day, however many orders."""
+    customers = customer_table(spark, state)
+    version, touched = customers.version(before=run), _touched(changes, _customer_block("customerid"))
+    days = _per_day(customers.read(version, touched).select("customerid", F.inline("days")).unionByName(changes))
+    totals = days.groupBy("customerid").agg(
+        F.max("order_date").alias("lastorderdate"),
+        F.sum("orders").alias("frequency"),
+        F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(18,2)").alias("monetary"),
+        F.sort_array(F.collect_list(F.struct("order_date", "orders", "revenue", "priced"))).alias("days"),
     )
-    partials.write.mode("overwrite").parquet(os.path.join(state, "partials", f"run={run}"))
+    customers.replace(run, version, touched, totals.withColumn("block", _customer_block("customerid")))
 
 
 def _stored(table: DataFrame, state: str, name: str) -> DataFrame:
@@ -107,46 +166,27 @@ def _stored(table: DataFrame, state: str, name: str) -> DataFrame:
 
 def current_orders(spark: SparkSession, state: str) -> DataFrame:
     """The current-orders table: each order's latest record over all runs."""
-    runs = _runs(spark, os.path.join(state, "orders"))
-    if runs is None:
-        return spark.createDataFrame([], FEED_SCHEMA).select(*_CURRENT_COLUMNS)
-    return latest_per_key(runs.drop("run"), ["order_id"], ORDER_KEY).select(*_CURRENT_COLUMNS)
+    orders = order_table(spark, state)
+    return orders.read(orders.version()).select(*_CURRENT_COLUMNS)
 
 
 _CURRENT_COLUMNS = ["order_id"] + [c for c in FEED_SCHEMA.fieldNames() if c != "order_id"]
 
 
-def customer_day_totals(spark: SparkSession, state: str) -> DataFrame:
-    """Net orders, revenue and priced orders per customer and order day."""
-    runs = _runs(spark, os.path.join(state, "partials"))
-    if runs is None:
-        return spark.createDataFrame([], "customer_id bigint, order_date date, orders bigint, "
-                                         "revenue decimal(38,2), priced bigint")
-    return runs.groupBy("customer_id", "order_date").agg(
-        F.sum("orders").cast("bigint").alias("orders"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-        F.sum("priced").cast("bigint").alias("priced"),
-    ).where(F.col("orders") > 0)
-
-
 def customer_base(spark: SparkSession, state: str, as_of=AS_OF) -> DataFrame:
-    """Bring the table ``customer_totals`` up to date and return it with the recency at ``as_of``."""
-    days = customer_day_totals(spark, state)
-    totals = days.groupBy(F.col("customer_id").alias("customerid")).agg(
-        F.max("order_date").alias("lastorderdate"),
-        F.sum("orders").cast("bigint").alias("frequency"),
-        F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(18,2)").alias("monetary"),
-    )
-    return with_recency(_stored(totals, state, "customer_totals"), as_of).select(*BASE_COLUMNS)
+    """The customers' totals over all runs, with the recency at ``as_of``."""
+    customers = customer_table(spark, state)
+    return with_recency(customers.read(customers.version()), as_of).select(*BASE_COLUMNS)
 
 
 def daily_revenue(spark: SparkSession, state: str) -> DataFrame:
     """Bring the table ``daily_revenue`` up to date and return it: orders, revenue and distinct customers per order day."""
-    days = customer_day_totals(spark, state).where(F.col("order_date").isNotNull())
+    customers = customer_table(spark, state)
+    days = customers.read(customers.version()).select("customerid", F.inline("days")).where(F.col("order_date").isNotNull())
     daily = days.groupBy(F.col("order_date").alias("orderdate")).agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(38,2)").alias("revenue"),
-        F.count("customer_id").alias("customers"),
+        F.count("customerid").alias("customers"),
     )
     return _stored(daily, state, "daily_revenue")
 

@@ -39,6 +39,28 @@ def test_late_repeated_and_replayed_records(spark, tmp_path):
     }
 
 
+def test_a_run_reads_only_the_blocks_it_touches(spark, tmp_path):
+    state = str(tmp_path)
+    first = [record(k, f"WO-{1000 + k}", k % 7, k, 1 + k % 20) for k in range(400)]
+    order_feed.fold_order_records(spark, spark.createDataFrame(first, FEED_SCHEMA), state, 0, block_digits=2)
+    orders = order_feed.order_table(spark, state)
+    version = orders.version()
+    assert sorted(version) == ["oWO-10", "oWO-11", "oWO-12", "oWO-13"]
+    later = [record(900, "WO-1350", 3, 5), record(901, "WO-1400", 3, 5), record(7, "WO-1007", 0, 7, 8)]
+    assert {f.split("block=")[1].split("/")[0] for f in orders.read(version, ["oWO-13", "oWO-14"]).inputFiles()} == {"oWO-13"}
+    order_feed.fold_order_records(spark, spark.createDataFrame(later[:2], FEED_SCHEMA), state, 1, block_digits=2)
+    changed = orders.version()
+    assert {b for b in changed if changed[b] != version.get(b)} == {"oWO-13", "oWO-14"}
+    customers = order_feed.customer_table(spark, state)
+    totals = {r.customerid: (r.frequency, r.monetary) for r in order_feed.customer_base(spark, state).collect()}
+    assert totals[3] == (58 + (350 % 7 != 3), sum(k for k in range(400) if k % 7 == 3 and k != 350) + 10)
+    before = customers.version()
+    # A repeated delivery changes no customer.
+    order_feed.fold_order_records(spark, spark.createDataFrame(later[2:], FEED_SCHEMA), state, 2, block_digits=2)
+    assert customers.version() == before
+    assert order_feed.current_orders(spark, state).count() == 401
+
+
 def test_stream_goes_on_after_a_stop(spark, tmp_path):
     source, state = f"{tmp_path}/web_orders.parquet", f"{tmp_path}/state"
     for rows in ([record(1, "a", 1, 5)], [record(2, "a", 1, 6), record(3, "b", 1, 1)]):
