@@ -59,6 +59,11 @@ TOTAL_LINE = "Total"
 
 # Canonical spellings used when cleaning order text.
 CANONICAL_STATUSES: tuple[str, ...] = ("Delivered", "Shipped", "Pending", "Cancelled", "Returned")
+#: The status changes that orders can go through.
+STATUS_CHANGES: tuple[tuple[str, str], ...] = (
+    ("Pending", "Shipped"), ("Pending", "Cancelled"), ("Shipped", "Delivered"), ("Delivered", "Returned"),
+)
+LOST_STATUSES = ("Cancelled", "Returned")
 CANONICAL_CHANNELS: tuple[str, ...] = (
     "Instagram", "Google", "Facebook", "Email", "Friend Referral", "Organic", "TikTok",
 )

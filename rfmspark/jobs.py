@@ -19,11 +19,11 @@ from . import config as C
 from .operators.latest import merge_order_feed
 from .operators.materialize import materialize, require_checkpoint_dir
 from .plans import (
-    approx, campaigns, channels, cohorts, coupons, forecast, history, model, overview, recommendations, retention, segments,
-    strategy, unified, views,
+    activity, approx, attribution, campaigns, channels, cohorts, coupons, forecast, history, lifecycle, model, overview, periods, recommendations,
+    reorders, retention, segments, strategy, unified, views,
 )
 from .sources import catalog, csv_exports, sinks, tables
-from .streaming import order_feed
+from .streaming import order_feed, reactions
 
 CURRENT_ORDER_COLUMNS = [
     "order_id", "record_id", "order_date", "customer_id", "product", "quantity", "unit_price",
@@ -50,6 +50,17 @@ def merge_order_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def order_life_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.order_life_cycles(tables.read_feed(spark, data_dir))
+
+
+def revenue_as_reported_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each month's revenue as it was known at every later month end, partitioned by report date, and return it."""
+    report = lifecycle.revenue_as_reported(tables.read_feed(spark, data_dir))
+    path = sinks.write_table(report, sinks.output_path(spark, "revenue_as_reported", out_dir), partition_by=["reportdate"])
+    return spark.read.parquet(path).select(*lifecycle.REPORTED_COLUMNS)
+
+
 # --- model --------------------------------------------------------------
 
 def rfm_base_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> DataFrame:
@@ -138,10 +149,10 @@ def executive_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- coupons ------------------------------------------------------------
 
-def merged_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_once(spark: SparkSession, data_dir: str, columns: list[str] = REPORT_COLUMNS) -> DataFrame:
     """The current orders' columns that reports use, stored for this run, since both the model and the report read them."""
     path = f"{require_checkpoint_dir(spark)}/orders-{uuid.uuid4()}"
-    return spark.read.parquet(sinks.write_table(current_orders(spark, data_dir).select(*REPORT_COLUMNS), path))
+    return spark.read.parquet(sinks.write_table(current_orders(spark, data_dir).select(*columns), path))
 
 
 def _segments_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -197,6 +208,13 @@ def approx_channel_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return channels.approx_channel_reach(current_orders(spark, data_dir))
 
 
+def active_customers_by_channel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a summary per day and channel, and return from these alone how many customers each channel kept active."""
+    summaries = activity.daily_channel_summaries(current_orders(spark, data_dir))
+    path = sinks.write_table(summaries, sinks.output_path(spark, "daily_channel_summaries", out_dir))
+    return activity.active_customers(spark.read.parquet(path))
+
+
 # --- retention ----------------------------------------------------------
 
 def repeat_purchase_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +225,10 @@ def days_to_second_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.days_to_second_order(current_orders(spark, data_dir))
 
 
+def reorder_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reorders.reorder_curve(current_orders(spark, data_dir))
+
+
 def cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.cohort_retention(current_orders(spark, data_dir))
 
@@ -219,6 +241,10 @@ def campaign_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.campaign_revenue(tables.read_responses(spark, data_dir), current_orders(spark, data_dir))
 
 
+def campaign_path_credit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return attribution.campaign_path_credit(tables.read_responses(spark, data_dir), current_orders(spark, data_dir))
+
+
 def recency_buckets_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.recency_buckets(build_model(spark, data_dir).segments)
 
@@ -423,6 +449,14 @@ def stream_campaign_responders_job(spark: SparkSession, data_dir: str, state: st
     return order_feed.response_counts(spark, state)
 
 
+def stream_campaign_reactions_job(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Consume campaign responses as a stream and return them as single reactions."""
+    source = tables.table_path(data_dir, "campaign_responses")
+    state = state or order_feed.state_folder(spark, "reactions", source)
+    reactions.run_reaction_stream(spark, source, state)
+    return reactions.reactions(spark, state)
+
+
 def rfm_base_incremental_job(spark: SparkSession, data_dir: str, state: str | None = None,
                              cutoff=C.INCREMENTAL_CUTOFF, as_of: dt.date = C.AS_OF) -> DataFrame:
     """Build the base from the records produced before ``cutoff``, then fold
@@ -459,6 +493,23 @@ def segment_transition_matrix_by_channel_job(spark: SparkSession, data_dir: str)
     return history.channel_transitions(materialize(history.monthly_history(history.month_base(orders))), orders)
 
 
+def segment_periods_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every customer's segment periods up to the last month end but one, extend them by the last one and return them."""
+    months = materialize(monthly_history(spark, data_dir).select("customerid", "monthend", "segment"))
+    last = C.HISTORY_RANGE[1]
+    before = last.replace(day=1) - dt.timedelta(days=1)
+    stored = periods.SegmentPeriods.build(months, sinks.output_path(spark, "segment_periods", out_dir), before)
+    return stored.extend(months.where(F.col("monthend") == F.lit(last)), last).table()
+
+
+def orders_with_segment_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every order beside the segment its customer was in before it, and return the table."""
+    orders = merged_once(spark, data_dir, ["order_id", *REPORT_COLUMNS])
+    past = history.monthly_history(history.month_base(orders))
+    path = sinks.write_table(periods.orders_with_segment(orders, past), sinks.output_path(spark, "orders_with_segment", out_dir))
+    return spark.read.parquet(path)
+
+
 # --- approximate and learned variants -----------------------------------------
 
 def approx_spend_percentiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

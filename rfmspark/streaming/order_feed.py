@@ -73,7 +73,7 @@ def _runs(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _finish(query: StreamingQuery, timeout_s: float | None) -> None:
+def finish(query: StreamingQuery, timeout_s: float | None) -> None:
     """Wait until the query has read its whole source; raise if it hasn't in ``timeout_s``."""
     query.awaitTermination(timeout_s)
     if query.isActive:
@@ -214,7 +214,7 @@ def run_order_feed_stream(spark: SparkSession, source: str, state: str, checkpoi
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, timeout_s)
+    finish(query, timeout_s)
 
 
 # --- campaign responses -------------------------------------------------------
@@ -240,7 +240,7 @@ def run_response_stream(spark: SparkSession, source: str, state: str, checkpoint
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, timeout_s)
+    finish(query, timeout_s)
 
 
 def response_counts(spark: SparkSession, state: str) -> DataFrame:
