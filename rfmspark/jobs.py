@@ -19,7 +19,7 @@ from . import config as C
 from .operators.latest import merge_order_feed
 from .operators.materialize import materialize, require_checkpoint_dir
 from .plans import (
-    activity, approx, attribution, campaigns, channels, cohorts, coupons, forecast, history, lifecycle, model, overview, periods, recommendations,
+    activity, approx, attribution, campaigns, channels, cohorts, coupons, forecast, history, lifecycle, lifetime, model, overview, periods, recommendations,
     reorders, retention, segments, strategy, unified, views,
 )
 from .sources import catalog, csv_exports, sinks, tables
@@ -280,6 +280,10 @@ def product_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame
     return recommendations.product_recommendations(current_orders(spark, data_dir))
 
 
+def customer_value_forecast_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> DataFrame:
+    return lifetime.customer_value_forecast(current_orders(spark, data_dir), as_of)
+
+
 def reorder_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who orders again in the half-year after the snapshot date, learned from the half-year before it."""
     return forecast.reorder_forecast(merged_once(spark, data_dir), C.FORECAST_LEARNS_FROM, C.SNAPSHOT_AS_OF, C.AS_OF)
