@@ -1,9 +1,11 @@
 """The model as SQL views that re-read the order feed whenever they are queried.
 
 ``rfmscores`` needs each customer's place among all customers, three times over.
-Customers are first put into bands that follow the sort order. Only the bands'
-sizes are added up in one task; within a band, customers are numbered apart from
-other bands. Place = customers in lower bands + number in the band.
+Customers are counted in parts: those with one value of the metric and alike
+customer numbers. Parts are added up inside bands of near values, and only the
+bands' sizes in one task. Place = customers in lower bands + those in lower parts
+of the band + number in the part. So even a value that very many customers share
+is numbered in many tasks.
 """
 
 from __future__ import annotations
@@ -16,8 +18,10 @@ from ..config import AS_OF, SEGMENT_RULES
 from ..functions.bands import band_at_least_sql
 from ..sources.tables import FEED_SCHEMA, table_path
 
-#: The band of NULLs, after all others.
-LAST_BAND = 10**6
+#: Each metric as a whole number.
+METRICS = {"recencydays": "recencydays", "frequency": "frequency", "monetary": "monetary * 100"}
+#: What NULL counts as: more than any value.
+LAST = 2**63 - 1
 
 
 def leading_digits(number: str) -> str:
@@ -29,23 +33,17 @@ def leading_digits(number: str) -> str:
     return f"CASE WHEN {number} < 0 THEN 0 ELSE 1000 * length({digits}) + CAST(rpad(left({digits}, 3), 3, '0') AS INT) END"
 
 
-#: Each metric's band and the band inside it. Days and order counts repeat a lot, so equal ones are split by customer.
-BANDS = {
-    "recencydays": ("recencydays", leading_digits("customerid")),
-    "frequency": ("frequency", leading_digits("customerid")),
-    "monetary": (leading_digits("CAST(monetary * 100 AS DECIMAL(20,0))"), "0"),
-}
+def _value(metric: str) -> str:
+    return f"coalesce(CAST({METRICS[metric]} AS BIGINT), {LAST})"
 
 
-def _band_keys(metric: str) -> str:
-    outer, inner = BANDS[metric]
-    return f"coalesce(CAST({outer} AS BIGINT), {LAST_BAND}), coalesce({inner}, {LAST_BAND})"
+CUSTOMER_PART = leading_digits(f"coalesce(customerid, {LAST})")
 
 
 def _tile(metric: str, buckets: int) -> str:
     """The equal-count tile of a customer's place; the first ``customers % buckets`` tiles hold one more."""
-    number = f"row_number() OVER (PARTITION BY {_band_keys(metric)} ORDER BY {metric} NULLS LAST, customerid NULLS LAST)"
-    place, least, longer = f"({metric}_band.lower + {number} - 1)", f"({metric}_band.customers DIV {buckets})", f"({metric}_band.customers % {buckets})"
+    number = f"row_number() OVER (PARTITION BY {_value(metric)}, {CUSTOMER_PART} ORDER BY customerid NULLS LAST)"
+    place, least, longer = f"({metric}_part.lower + {number} - 1)", f"({metric}_part.customers DIV {buckets})", f"({metric}_part.customers % {buckets})"
     edge = f"({longer} * ({least} + 1))"
     return (
         f"CAST(1 + CASE WHEN {place} < {edge} THEN {place} DIV ({least} + 1) "
@@ -55,18 +53,22 @@ def _tile(metric: str, buckets: int) -> str:
 
 def scores_sql(buckets: int = 4) -> str:
     """The scores over ``rfmbase``."""
-    keys = ", ".join(f"'{metric}', {_band_keys(metric)}" for metric in BANDS)
+    values = ", ".join(f"'{metric}', {_value(metric)}" for metric in METRICS)
     joins = " ".join(
-        f"JOIN bands {m}_band ON {m}_band.metric = '{m}' AND ({m}_band.band, {m}_band.part) = ({_band_keys(m)})" for m in BANDS
+        f"JOIN parts {m}_part ON {m}_part.metric = '{m}' AND ({m}_part.value, {m}_part.part) = ({_value(m)}, {CUSTOMER_PART})" for m in METRICS
     )
     return f"""
         WITH sizes AS (
-          SELECT metric, band, part, count(*) AS size
-          FROM (SELECT stack({len(BANDS)}, {keys}) AS (metric, band, part) FROM rfmbase) GROUP BY ALL),
+          SELECT metric, value, part, {leading_digits("value")} AS band, count(*) AS size
+          FROM (SELECT {CUSTOMER_PART} AS part, stack({len(METRICS)}, {values}) AS (metric, value) FROM rfmbase) GROUP BY metric, value, part),
         bands AS (
-          SELECT metric, band, part, sum(size) OVER (PARTITION BY metric) AS customers,
-                 sum(size) OVER (PARTITION BY metric ORDER BY band, part) - size AS lower
-          FROM sizes)
+          SELECT metric, band, sum(sum(size)) OVER (PARTITION BY metric) AS customers,
+                 sum(sum(size)) OVER (PARTITION BY metric ORDER BY band) - sum(size) AS lower
+          FROM sizes GROUP BY metric, band),
+        parts AS (
+          SELECT s.metric, s.value, s.part, b.customers,
+                 b.lower + sum(s.size) OVER (PARTITION BY s.metric, s.band ORDER BY s.value, s.part) - s.size AS lower
+          FROM sizes s JOIN bands b ON b.metric = s.metric AND b.band = s.band)
         SELECT customerid, lastorderdate, recencydays, frequency, monetary,
                {buckets + 1} - {_tile("recencydays", buckets)} AS rscore,
                {_tile("frequency", buckets)} AS fscore, {_tile("monetary", buckets)} AS mscore
