@@ -51,21 +51,22 @@ def from_chunks(body: bytes) -> bytes:
         at += 2
 
 
-def record_name(page_id: int | None, digest: str) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}').urn}>"
+def record_name(page_id: int | None, url: str | None, digest: str) -> str:
+    """The id of a page's record. Equal rows share it; nothing else does."""
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}/{url}').urn}>"
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, revisits: bool, response: int | None, segment: int) -> Iterator[bytes]:
-    """The WARC records of a page, without the blank lines that end them."""
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, revisits: bool, response: dict | None, segment: int) -> Iterator[bytes]:
+    """The WARC records of a page, without the blank lines that end them. ``response`` holds page_id and url of the one it may repeat."""
     clean_url = "".join(c for c in url or "" if c >= " ")
-    name = record_name(page_id, digest)
+    name = record_name(page_id, url, digest)
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     fields = {
         "WARC-Type": "revisit" if revisits else "response", "WARC-Record-ID": name, "WARC-Date": "1970-01-01T00:00:00Z",
         "WARC-Target-URI": clean_url, "X-Page-ID": "" if page_id is None else page_id, "WARC-Payload-Digest": f"sha1:{digest}",
     }
     if revisits:
-        fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": record_name(response, digest), "X-Refers-To-Page-ID": response}
+        fields |= {"WARC-Profile": IDENTICAL, "WARC-Refers-To": record_name(response["page_id"], response["url"], digest), "X-Refers-To-Page-ID": response["page_id"]}
         block = head + b"Content-Length: %d\r\n\r\n" % len(payload)
     else:
         block = head + b"Transfer-Encoding: chunked\r\n\r\n" + to_chunks(payload)
@@ -98,7 +99,7 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000, seg
     ).withColumn("digest", F.sha1("payload"))
     shared = (
         rows.filter(F.length("payload") >= least_revisit).groupBy("digest")
-        .agg(F.count("*").alias("n"), F.max("page_id").alias("response")).filter("n > 1").drop("n")
+        .agg(F.count("*").alias("n"), F.max(F.struct("page_id", "url")).alias("response")).filter("n > 1").drop("n")
     )
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,8 +109,8 @@ def write_archives(pages: DataFrame, folder: str, least_revisit: int = 1000, seg
                 for record in page_records(*row, segment):
                     yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], names=["record"])
 
-    revisits = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
-    records = rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", revisits, "response")
+    revisits = F.col("response.page_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response.page_id"))
+    records = rows.join(shared, "digest", "left").select("page_id", "url", "payload", "digest", revisits.alias("revisits"), "response")
     text = records.mapInArrow(build, "record binary").select(F.col("record").cast("string"))
     text.write.option("lineSep", BREAK.decode()).option("compression", "gzip").text(folder)
 
@@ -188,12 +189,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     joined = (
         records.filter("segment is not null")
         .groupBy(F.coalesce("origin", "record_id").alias("origin"), F.col("segment").cast("int").alias("number"))
-        .agg(F.first(part).alias("part"))
-        .groupBy("origin").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+        # Equal rows give equal segments, as often as there are rows.
+        .agg(F.first(part).alias("part"), F.count("*").alias("rows"))
+        .groupBy("origin").agg(F.sort_array(F.collect_list("part")).alias("parts"), F.max("rows").alias("rows"))
         .select(F.expr("parts[0]").alias("first"), F.expr("parts[size(parts) - 1].total").cast("long").alias("total"),
-                F.expr("aggregate(parts, cast('' as binary), (all, part) -> concat(all, part.block))").alias("block"))
+                F.expr("aggregate(parts, cast('' as binary), (all, part) -> concat(all, part.block))").alias("block"), "rows")
         .withColumn("block", F.when(F.length("block") == F.col("total"), F.col("block")).otherwise(
             F.raise_error(F.lit("a segmented record differs from its total length"))))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
         .select("first.page", "first.url", "first.record_type", "first.response_page", "first.digest", "block")
     )
     read = whole.union(joined).mapInArrow(

@@ -34,6 +34,15 @@ def test_pages_survive_archives(spark, tmp_path):
     assert sorted((tuple(bytes(x) if isinstance(x, bytearray) else x for x in r) for r in got), key=str) == sorted(expected, key=str)
 
 
+def test_repeated_large_pages_all_come_back(spark, tmp_path):
+    big, other = "x" * 5000, "y" * 5000
+    rows = [(1, "a", big), (1, "a", big), (1, "b", big), (None, "c", other), (None, "d", other), (None, "d", other), (2, "e", big)]
+    folder = os.path.join(tmp_path, "repeated")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3), folder, segment=700)
+    got = [(r.page_id, r.url, r.payload_bytes, r.refers_to) for r in read_archives(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(((k, u, 5000, 2 if k == 1 else None) for k, u, _ in rows), key=str)
+
+
 def test_no_pages_and_broken_framing(spark, tmp_path):
     folder = os.path.join(tmp_path, "none")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), folder)
