@@ -37,21 +37,27 @@ def tokens(column: pa.Array, hasher: WindowHash) -> tuple[np.ndarray, np.ndarray
 
 
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
-    """All maximal scoring segments (start, end, score): none can be extended or cut for a higher score."""
+    """All maximal scoring segments (start, end, score): none can be extended or cut for a higher score.
+
+    Each candidate keeps the place of the last one before it whose sum starts
+    lower, so the search for it skips what was passed over before and takes
+    linear time in all.
+    """
     sums = np.r_[0.0, np.cumsum(scores)]
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     for k in np.flatnonzero(scores > 0).tolist():
         start, end, low, high = k, k + 1, sums[k], sums[k + 1]
+        j = len(found) - 1
         while True:
-            j = len(found) - 1
             while j >= 0 and found[j][2] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][3] >= high:
-                found.append((start, end, low, high))
+                found.append((start, end, low, high, j))
                 break
-            start, _, low, _ = found[j]
+            start, _, low, _, before = found[j]
             del found[j:]
-    return [(a, b, float(high - low)) for a, b, low, high in found]
+            j = before
+    return [(a, b, float(high - low)) for a, b, low, high, _ in found]
 
 
 @dataclass

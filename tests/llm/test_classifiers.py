@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
 
@@ -28,6 +29,36 @@ def odd_rows(spark, docs):
     return docs.union(spark.createDataFrame(rows, docs.schema))
 
 
+def plain_segments(scores, at=0):
+    """The best segment, and those on its left and right."""
+    sums = np.r_[0, np.cumsum(scores)]
+    ranges = [(sums[b] - sums[a], a - b, -a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+    high, size, a, b = max(ranges, default=(0, 0, 0, 0))
+    if high <= 0:
+        return []
+    a = -a
+    return [*plain_segments(scores[:a], at), (at + a, at + b, float(high)), *plain_segments(scores[b:], at + b)]
+
+
+def test_segments_equal_splitting_at_the_best_one():
+    rng = np.random.default_rng(0)
+    for _ in range(300):
+        scores = rng.normal(0, 1, rng.integers(0, 25))
+        got = segments(scores)
+        expected = plain_segments(scores)
+        assert [s[:2] for s in got] == [s[:2] for s in expected]
+        assert np.allclose([s[2] for s in got], [s[2] for s in expected])
+
+
+def test_many_segments_take_linear_time():
+    falling = np.tile([1.0, -2.0], 300_000)
+    rising = np.tile([2.0, -1.0], 300_000)[::-1].copy()
+    start = time.perf_counter()
+    assert len(segments(falling)) == 300_000
+    assert len(segments(np.r_[falling, rising])) > 0
+    assert time.perf_counter() - start < 30
+
+
 def test_maximal_segments():
     assert segments(np.array([-1.0, 2, -1, 2, -5, 1, -1])) == [(1, 4, 3.0), (5, 6, 1.0)]
     assert segments(np.array([4.0, -5, 3, -3, 1, 2, -2, 2, -2, 1, 5])) == [(0, 1, 4.0), (2, 3, 3.0), (4, 11, 7.0)]
