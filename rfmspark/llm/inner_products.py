@@ -93,7 +93,7 @@ def highest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20,
     count as ending in zeros. Ties go to the smaller vec_id. Blocks of vectors
     are dealt out to tasks, and each task gets every block of queries.
     """
-    usable = "vec_id is not null and vector is not null and size(vector) > 0 and not exists(vector, x -> x is null)"
+    usable = "vec_id is not null and vector is not null and not exists(vector, x -> x is null)"
     vectors, queries = (x.select("vec_id", "vector").filter(usable).distinct() for x in (vectors, queries))
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
     width = max((x.agg(F.max(F.size("vector"))).first()[0] or 1) for x in (vectors, queries))

@@ -12,8 +12,8 @@ from rfmspark.llm.inner_products import highest_inner_products
 def test_highest_inner_products(spark, scale):
     rng = np.random.default_rng(7)
     vectors = [(k, rng.integers(-scale, scale, 9).tolist(), "c") for k in range(300)]
-    vectors += [(300 + k, vectors[8][1], "c") for k in range(30)] + [(400, [3, 1], "c"), vectors[4]]
-    bad = [(500, None, "c"), (501, [1, None], "c"), (502, [], "c"), (None, [1] * 9, "c")]
+    vectors += [(300 + k, vectors[8][1], "c") for k in range(30)] + [(400, [3, 1], "c"), (404, [], "c"), vectors[4]]
+    bad = [(500, None, "c"), (501, [1, None], "c"), (None, [1] * 9, "c")]
     table = spark.createDataFrame(vectors + bad, "vec_id long, vector array<long>, lane string")
     got = highest_inner_products(table, table.filter("vec_id % 4 = 0"), k=5, block_rows=40).collect()
     known = {k: v + [0] * (9 - len(v)) for k, v, _ in vectors}
