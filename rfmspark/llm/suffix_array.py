@@ -75,11 +75,8 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray, sizes: np.
 
 def _sort_directly(text: np.ndarray) -> np.ndarray:
     """Order of all suffixes by ranks of prefixes that double in length; settled suffixes drop out."""
-    n, length = len(text), 4
-    _, text = np.unique(text, return_inverse=True)
-    bits = int(text.max() + 1).bit_length()
-    if 4 * bits > 62:
-        length = 1
+    n, bits = len(text), int(text.max() + 1).bit_length()
+    length = max(1, 62 // bits)
     padded = np.r_[text.astype(np.int64) + 1, np.zeros(length, np.int64)]
     key = padded[:n].copy()
     for k in range(1, length):
@@ -113,8 +110,6 @@ def suffix_array(text: np.ndarray, least_bucket: int = 2000) -> np.ndarray:
     if n < 2:
         return np.arange(n)
     sizes = np.bincount(text)
-    if n < least_bucket * np.count_nonzero(sizes):
-        return _sort_directly(text)
     smaller = _smaller_than_next(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if not len(leftmost):
@@ -127,57 +122,66 @@ def suffix_array(text: np.ndarray, least_bucket: int = 2000) -> np.ndarray:
     names = np.empty(n, np.int32)
     names[order] = np.cumsum(np.r_[0, _substrings_differ(text, leftmost, order)])
     reduced = names[leftmost]
-    if reduced.max() + 1 < len(reduced):
-        seeds = leftmost[suffix_array(reduced, least_bucket)]
-    else:
+    if reduced.max() + 1 == len(reduced):
         seeds = order
+    elif len(reduced) < least_bucket * (reduced.max() + 1):
+        seeds = leftmost[_sort_directly(reduced)]
+    else:
+        seeds = leftmost[suffix_array(reduced, least_bucket)]
     return _induce(text, smaller, seeds, sizes)
 
 
+def _words(text: np.ndarray) -> np.ndarray:
+    """The 8 bytes that follow each place of the text, zeros beyond its end; one entry more than symbols."""
+    padded = np.r_[text, np.zeros(8, text.dtype)]
+    return np.ndarray((len(text) + 1,), "<u8", padded, strides=(text.itemsize,))
+
+
 def _substrings_differ(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether each substring up to the next leftmost start differs from the one before it in order."""
-    n = len(text)
-    end = np.zeros(n, np.int64)
-    end[leftmost] = np.r_[leftmost[1:], n]
-    a, b = order[:-1], order[1:]
-    length = end[b] - b
-    differ = (end[a] - a != length) | (end[a] == n) | (end[b] == n)
-    active = np.flatnonzero(~differ)
-    step = 0
+    n, width = len(text), 8 * text.itemsize
+    size = np.zeros(n, np.int32)
+    size[leftmost] = np.diff(np.r_[leftmost, n])
+    sizes = size[order]
+    differ = sizes[1:] != sizes[:-1]
+    last = np.flatnonzero(order == leftmost[-1])[0]
+    differ[max(0, last - 1) : last + 1] = True
+    words, active, step = _words(text), np.flatnonzero(~differ), 0
     while len(active):
-        unlike = text[a[active] + step] != text[b[active] + step]
-        differ[active[unlike]] = True
-        active = active[~unlike & (length[active] > step)]
-        step += 1
+        unlike = words[order[active] + step] ^ words[order[active + 1] + step]
+        beyond = 64 - width * (sizes[active] + 1 - step)
+        unlike <<= np.maximum(beyond, 0).astype(np.uint64)
+        differ[active[unlike != 0]] = True
+        active = active[(unlike == 0) & (beyond < 0)]
+        step += 64 // width
     return differ
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Length each suffix shares with the one before it in order, by place in the text.
+    """Length each suffix of a text of bytes shares with the one before it in order, by place in the text.
 
     Where the symbols before both suffixes agree, the value is one less than
     that of the place before, so only the other places are compared.
     """
     n = len(text)
     if not n:
-        return np.zeros(0, np.int64)
-    previous = np.full(n, -1, np.int64)
+        return np.zeros(0, np.int32)
+    text = text.astype(np.uint8, copy=False)
+    previous = np.full(n, -1, np.int32)
     previous[order[1:]] = order[:-1]
-    place = np.arange(n)
-    inherits = (place > 0) & (previous > 0)
-    inherits[inherits] = text[place[inherits] - 1] == text[previous[inherits] - 1]
-    inherits[order[0]] = False
-    own = np.flatnonzero(~inherits)
-    shared = np.zeros(len(own), np.int64)
+    inherits = previous > 0
+    inherits[0] = False
+    inherits[1:] &= text[:-1] == text[previous[1:] - 1]
+    own = np.flatnonzero(~inherits).astype(np.int32)
+    shared = np.zeros(len(own), np.int32)
     active = np.flatnonzero(previous[own] >= 0)
-    padded = np.r_[text.astype(np.uint8), np.zeros(8, np.uint8)]
-    words = np.ndarray((n + 1,), np.uint64, padded, strides=(1,))
+    words = _words(text)
     while len(active):
         a, b = own[active] + shared[active], previous[own[active]] + shared[active]
-        unlike = words[np.minimum(a, n)] ^ words[np.minimum(b, n)]
+        unlike = words[a] ^ words[b]
         low = unlike & (~unlike + np.uint64(1))
-        equal = np.where(unlike == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int64) // 8)
+        equal = np.where(unlike == 0, 8, np.log2(np.maximum(low, 1).astype(np.float64)).astype(np.int32) // 8)
         room = n - np.maximum(a, b)
         shared[active] += np.minimum(equal, room)
         active = active[(equal == 8) & (room > 8)]
-    return shared[np.cumsum(~inherits) - 1] - (place - own[np.cumsum(~inherits) - 1])
+    return np.repeat(shared + own, np.diff(np.r_[own, n])) - np.arange(n, dtype=np.int32)

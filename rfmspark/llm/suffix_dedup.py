@@ -28,16 +28,17 @@ def repeated_in_shard(table: pa.Table, length: int) -> np.ndarray:
     """Whether each window of the shard's chunks occurs in two places at least."""
     text, bounds = text_bytes(table["symbols"].combine_chunks())
     sizes, places = table["size"].to_numpy(), table["places"].to_numpy()
-    weight = np.zeros(len(text), np.int64)
+    # Two places are as good as more: a window is repeated if its equals have two in all.
+    weight = np.zeros(len(text), np.uint8)
     starts = np.repeat(bounds[:-1] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    weight[starts] = np.repeat(places, sizes)
+    weight[starts] = np.repeat(np.minimum(places, 2), sizes)
     order = suffix_array(text)
-    same = common_prefixes(text, order)[order] >= length
+    same = (common_prefixes(text, order) >= length)[order]
     same[0] = False
-    group = np.cumsum(~same) - 1
-    total = np.bincount(group, weights=weight[order])
+    first = np.flatnonzero(~same)
+    total = np.add.reduceat(weight[order], first, dtype=np.int64)
     repeated = np.empty(len(text), bool)
-    repeated[order] = total[group] > 1
+    repeated[order] = np.repeat(total > 1, np.diff(np.r_[first, len(text)]))
     return repeated[starts]
 
 
