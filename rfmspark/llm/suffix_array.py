@@ -124,7 +124,7 @@ def suffix_array(text: np.ndarray, least_bucket: int = 2000) -> np.ndarray:
     reduced = names[leftmost]
     if reduced.max() + 1 == len(reduced):
         seeds = order
-    elif len(reduced) < least_bucket * (reduced.max() + 1):
+    elif len(reduced) < least_bucket * (int(reduced.max()) + 1):
         seeds = leftmost[_sort_directly(reduced)]
     else:
         seeds = leftmost[suffix_array(reduced, least_bucket)]
