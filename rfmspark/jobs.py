@@ -46,8 +46,7 @@ def build_model(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF, ti
 
 def merge_order_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the current-orders table, replacing it, and return the table."""
-    path = sinks.write_table(current_orders(spark, data_dir), sinks.output_path(spark, "current_orders"))
-    return spark.read.parquet(path)
+    return sinks.write_version(current_orders(spark, data_dir), sinks.output_path(spark, "current_orders"))
 
 
 def order_life_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +56,8 @@ def order_life_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_as_reported_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each month's revenue as it was known at every later month end, partitioned by report date, and return it."""
     report = lifecycle.revenue_as_reported(tables.read_feed(spark, data_dir))
-    path = sinks.write_table(report, sinks.output_path(spark, "revenue_as_reported", out_dir), partition_by=["reportdate"])
-    return spark.read.parquet(path).select(*lifecycle.REPORTED_COLUMNS)
+    table = sinks.write_version(report, sinks.output_path(spark, "revenue_as_reported", out_dir), partition_by=["reportdate"])
+    return table.select(*lifecycle.REPORTED_COLUMNS)
 
 
 # --- model --------------------------------------------------------------
@@ -211,8 +210,8 @@ def approx_channel_reach_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_customers_by_channel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write a summary per day and channel, and return from these alone how many customers each channel kept active."""
     summaries = activity.daily_channel_summaries(current_orders(spark, data_dir))
-    path = sinks.write_table(summaries, sinks.output_path(spark, "daily_channel_summaries", out_dir))
-    return activity.active_customers(spark.read.parquet(path))
+    table = sinks.write_version(summaries, sinks.output_path(spark, "daily_channel_summaries", out_dir))
+    return activity.active_customers(table)
 
 
 # --- retention ----------------------------------------------------------
@@ -305,8 +304,7 @@ def customer_360_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
         model.loyalty_tiers(segs, C.LOYALTY_TIERS),
         strategy.product_affinity(segs, orders, k=1),
     )
-    path = sinks.write_table(table, sinks.output_path(spark, "customer_360", out_dir))
-    return spark.read.parquet(path)
+    return sinks.write_version(table, sinks.output_path(spark, "customer_360", out_dir))
 
 
 # --- campaigns ----------------------------------------------------------
@@ -333,11 +331,11 @@ def winback_cycle_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     segs = build_model(spark, data_dir).segments
     responses = tables.read_responses(spark, data_dir)
     updated = campaigns.winback_cycle(segs, responses)
-    path = sinks.write_table(updated, sinks.output_path(spark, "winback_segments", out_dir))
-    sinks.write_table(
+    table = sinks.write_version(updated, sinks.output_path(spark, "winback_segments", out_dir))
+    sinks.write_version(
         campaigns.suppression_list(segs, responses), sinks.output_path(spark, "suppression_list", out_dir)
     )
-    return spark.read.parquet(path)
+    return table
 
 
 def ab_assignment_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,8 +362,7 @@ def campaign_audience_build_job(spark: SparkSession, data_dir: str, start: dt.da
     schedule = campaigns.campaign_schedule(segs, tables.read_campaign_steps(spark, data_dir), start)
     audience = campaigns.campaign_audience(schedule, tables.read_coupon_policy(spark, data_dir))
     path = sinks.output_path(spark, f"campaign_audience/start={start.isoformat()}", out_dir)
-    sinks.write_table(audience, path, partition_by=["contactdate"])
-    return spark.read.parquet(path).select(
+    return sinks.write_version(audience, path, partition_by=["contactdate"]).select(
         "customerid", "segment", "step", "contactdate", "offer", "couponcodes"
     )
 
@@ -385,11 +382,11 @@ def ingest_order_csv_job(spark: SparkSession, data_dir: str, out_dir: str | None
     """Parse and validate the marketplace exports once; write the valid
     orders and the quarantine, and return the valid orders."""
     validated = materialize(_validated_lines(spark, data_dir))
-    sinks.write_table(csv_exports.quarantine(validated), sinks.output_path(spark, "order_csv_quarantine", out_dir))
-    path = sinks.write_table(
+    sinks.write_version(csv_exports.quarantine(validated), sinks.output_path(spark, "order_csv_quarantine", out_dir))
+    table = sinks.write_version(
         csv_exports.valid_orders(validated), sinks.output_path(spark, "marketplace_orders", out_dir)
     )
-    return spark.read.parquet(path).select(*csv_exports.ORDER_COLUMNS)
+    return table.select(*csv_exports.ORDER_COLUMNS)
 
 
 def order_csv_quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,8 +399,8 @@ def unified_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_order_sources_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the unified clean order table and return it."""
-    path = sinks.write_table(unified_orders(spark, data_dir), sinks.output_path(spark, "unified_orders", out_dir))
-    return spark.read.parquet(path).select(*unified.UNIFIED_COLUMNS)
+    table = sinks.write_version(unified_orders(spark, data_dir), sinks.output_path(spark, "unified_orders", out_dir))
+    return table.select(*unified.UNIFIED_COLUMNS)
 
 
 def rfm_segments_all_sources_job(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF) -> DataFrame:
@@ -481,11 +478,11 @@ def monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_monthly_history_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the month-end history partitioned by month end and return it."""
-    path = sinks.write_table(
+    table = sinks.write_version(
         monthly_history(spark, data_dir), sinks.output_path(spark, "rfm_monthly_history", out_dir),
         partition_by=["monthend"],
     )
-    return spark.read.parquet(path).select(*history.HISTORY_COLUMNS)
+    return table.select(*history.HISTORY_COLUMNS)
 
 
 def segment_transition_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,8 +507,7 @@ def orders_with_segment_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """Write every order beside the segment its customer was in before it, and return the table."""
     orders = merged_once(spark, data_dir, ["order_id", *REPORT_COLUMNS])
     past = history.monthly_history(history.month_base(orders))
-    path = sinks.write_table(periods.orders_with_segment(orders, past), sinks.output_path(spark, "orders_with_segment", out_dir))
-    return spark.read.parquet(path)
+    return sinks.write_version(periods.orders_with_segment(orders, past), sinks.output_path(spark, "orders_with_segment", out_dir))
 
 
 # --- approximate and learned variants -----------------------------------------
@@ -580,6 +576,6 @@ def rfm_segment_build_job(spark: SparkSession, data_dir: str, as_of: dt.date = C
     customer with the distributed tiling, write the segment table and publish
     the model views.  Returns the written segment table."""
     segs = build_model(spark, data_dir, as_of).segments
-    path = sinks.write_table(segs, sinks.output_path(spark, "rfm_segments", out_dir))
+    table = sinks.write_version(segs, sinks.output_path(spark, "rfm_segments", out_dir))
     views.register_model_views(spark, data_dir, as_of)
-    return spark.read.parquet(path).select(*model.SEGMENT_COLUMNS)
+    return table.select(*model.SEGMENT_COLUMNS)

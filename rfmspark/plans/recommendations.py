@@ -10,23 +10,37 @@ from .model import MODEL_SQL
 from .strategy import customer_products, favourite_products
 
 
+def product_pairs(based: DataFrame, bought: DataFrame, per_part: int = 1000) -> DataFrame:
+    """How many customers ordered both products, for each product in ``based`` and any other.
+
+    Both inputs hold customer_id and product once each. A customer's products
+    are dealt to parts of about ``per_part`` by their hash, each of which meets
+    all of ``based``, so no task pairs a very busy customer's products alone.
+    """
+    parts = bought.groupBy("customer_id").agg(F.ceil(F.count("*") / per_part).cast("int").alias("parts"))
+    dealt = bought.join(parts, "customer_id").withColumn("part", F.pmod(F.hash("product"), "parts")).drop("parts")
+    spread = based.withColumnRenamed("product", "basedon").join(parts, "customer_id").withColumn(
+        "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    )
+    return (
+        spread.join(dealt, ["customer_id", "part"]).where("product <> basedon")
+        .groupBy("basedon", "product").agg(F.count("*").alias("bothbuyers"))
+    )
+
+
 def product_recommendations(orders: DataFrame, per_customer: int = 3) -> DataFrame:
     """For each customer, the products they never ordered that are closest to their favourite.
 
     Closeness is the share of customers who ordered both among those who
     ordered either; ties go by name. A customer of n products meets at most
     n - 1 of them among the candidates, so only the first n - 1 +
-    ``per_customer`` candidates are looked up. Pairs of products are counted per
-    customer, so even the busiest one adds no more than the catalogue's square.
+    ``per_customer`` candidates are looked up.
     """
     products = materialize(customer_products(orders))
     bought = products.select("customer_id", "product")
     favourites = favourite_products(products).select("customer_id", F.col("product").alias("basedon"))
     based = bought.join(favourites.select(F.col("basedon").alias("product")).distinct(), "product")
-    pairs = (
-        based.withColumnRenamed("product", "basedon").join(bought, "customer_id").where("product <> basedon")
-        .groupBy("basedon", "product").agg(F.count("*").alias("bothbuyers"))
-    )
+    pairs = product_pairs(based, bought)
     buyers = bought.groupBy("product").agg(F.count("*").alias("buyers"))
     counted = pairs.join(buyers, "product").join(buyers.toDF("basedon", "basedonbuyers"), "basedon").withColumn(
         "eitherbuyers", F.col("buyers") + F.col("basedonbuyers") - F.col("bothbuyers")

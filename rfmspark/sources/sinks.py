@@ -8,9 +8,11 @@ which every executor can reach; nothing here invents a machine-local path.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.materialize import require_checkpoint_dir
 
@@ -41,6 +43,26 @@ def write_table(
     return path
 
 
+def write_version(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Write ``df`` as the current version of the table under ``path`` and return the written rows.
+
+    Each version has its own folder and is listed once it is complete. A run
+    that fails changes nothing, and results that read an earlier version keep
+    working. Earlier versions stay until the storage's own clean-up takes them.
+    """
+    spark, folder = df.sparkSession, f"rows-{uuid.uuid4()}"
+    written = write_table(df, os.path.join(path, folder), partition_by)
+    listed = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("written"))
+    listed.coalesce(1).write.mode("append").parquet(os.path.join(path, "versions"))
+    return spark.read.parquet(written)
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table that ``write_version`` keeps under ``path``."""
+    versions = spark.read.schema("folder string, written timestamp").parquet(os.path.join(path, "versions"))
+    return spark.read.parquet(os.path.join(path, versions.agg(F.max_by("folder", "written")).first()[0]))
+
+
 def write_report(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: Sequence[str] | None = None) -> str:
     """Write a report for downstream tools as Parquet or CSV with a header."""

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import AS_OF
 from ..operators.materialize import materialize
 from ..plans.model import BASE_COLUMNS, CURRENT_ORDERS_SQL, with_recency
-from ..sources.sinks import output_root
+from ..sources.sinks import output_root, write_version
 from ..sources.tables import FEED_SCHEMA, RESPONSES_SCHEMA, check_schema
 from .block_table import BlockTable
 
@@ -157,13 +157,6 @@ def _fold_customers(spark: SparkSession, changes: DataFrame, state: str, run: in
     customers.replace(run, version, touched, totals.withColumn("block", _customer_block("customerid")))
 
 
-def _stored(table: DataFrame, state: str, name: str) -> DataFrame:
-    """Write ``table`` in the state folder, replacing its last version, and return what was written."""
-    path = os.path.join(state, name)
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def current_orders(spark: SparkSession, state: str) -> DataFrame:
     """The current-orders table: each order's latest record over all runs."""
     orders = order_table(spark, state)
@@ -188,7 +181,7 @@ def daily_revenue(spark: SparkSession, state: str) -> DataFrame:
         F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(38,2)").alias("revenue"),
         F.count("customerid").alias("customers"),
     )
-    return _stored(daily, state, "daily_revenue")
+    return write_version(daily, os.path.join(state, "daily_revenue"))
 
 
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -256,7 +249,7 @@ def response_counts(spark: SparkSession, state: str) -> DataFrame:
         F.sum("events").cast("bigint").alias("events"),
         F.count("customer_id").alias("customers"),
     )
-    return _stored(counts, state, "response_counts")
+    return write_version(counts, os.path.join(state, "response_counts"))
 
 
 # ---------------------------------------------------------------------------

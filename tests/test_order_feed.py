@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from rfmspark.sources.sinks import read_version
 from rfmspark.sources.tables import FEED_SCHEMA
 from rfmspark.streaming import order_feed
 
@@ -33,7 +34,7 @@ def test_late_repeated_and_replayed_records(spark, tmp_path):
         (1, 1, Decimal(10), 30), (2, 2, Decimal(34), 28),
     }
     order_feed.daily_revenue(spark, state)
-    daily = spark.read.parquet(f"{state}/daily_revenue").collect()
+    daily = read_version(spark, f"{state}/daily_revenue").collect()
     assert {(r.orderdate.day, r.orders, r.revenue, r.customers) for r in daily} == {
         (1, 1, Decimal(10), 1), (2, 1, Decimal(30), 1), (3, 1, Decimal(4), 1),
     }
