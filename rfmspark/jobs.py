@@ -46,7 +46,8 @@ def build_model(spark: SparkSession, data_dir: str, as_of: dt.date = C.AS_OF, ti
 
 def merge_order_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the current-orders table, replacing it, and return the table."""
-    return sinks.write_version(current_orders(spark, data_dir), sinks.output_path(spark, "current_orders"))
+    orders = merge_order_feed(tables.read_feed(spark, data_dir), CURRENT_ORDER_COLUMNS)
+    return sinks.write_version(orders, sinks.output_path(spark, "current_orders"))
 
 
 def order_life_cycles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +152,7 @@ def executive_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_once(spark: SparkSession, data_dir: str, columns: list[str] = REPORT_COLUMNS) -> DataFrame:
     """The current orders' columns that reports use, stored for this run, since both the model and the report read them."""
     path = f"{require_checkpoint_dir(spark)}/orders-{uuid.uuid4()}"
-    return spark.read.parquet(sinks.write_table(current_orders(spark, data_dir).select(*columns), path))
+    return spark.read.parquet(sinks.write_table(merge_order_feed(tables.read_feed(spark, data_dir), columns), path))
 
 
 def _segments_and_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -31,4 +31,4 @@ def start_orders(spark: SparkSession, table: str) -> None:
 
 def load_records(spark: SparkSession, table: str, records: DataFrame) -> None:
     """Merge feed records into the table: each order keeps its latest record."""
-    replace_orders(spark, table, merge_order_feed(spark.table(table).unionByName(records)))
+    replace_orders(spark, table, merge_order_feed(spark.table(table).unionByName(records), FEED_SCHEMA.fieldNames()))

@@ -19,8 +19,9 @@ def test_latest_per_key_keeps_newest_and_breaks_ties(spark):
         (None, 5, t0, "Orphan"),
     ]
     df = spark.createDataFrame(rows, "order_id string, record_id long, updated_at timestamp, status string")
-    got = sorted(
-        (r.order_id or "", r.record_id, r.status)
-        for r in latest_per_key(df, ["order_id"], ["updated_at", "record_id"]).collect()
-    )
-    assert got == [("", 5, "Orphan"), ("o1", 2, "Delivered"), ("o2", 4, "Cancelled")]
+    order = ["updated_at", "record_id"]
+    expected = {(None, 5, "Orphan"), ("o1", 2, "Delivered"), ("o2", 4, "Cancelled")}
+    assert {(r.order_id, r.record_id, r.status) for r in latest_per_key(df, ["order_id"], order).collect()} == expected
+    named = latest_per_key(df, ["order_id"], order, ["status", "order_id"])
+    assert named.columns == ["status", "order_id"]
+    assert {tuple(r) for r in named.collect()} == {(status, key) for key, _, status in expected}
