@@ -218,13 +218,13 @@ def _score(docs: DataFrame, vocabulary: Vocabulary, weights: Weights) -> DataFra
     return docs.mapInArrow(score, SCORED)
 
 
-def score_by_recurrent_model(docs: DataFrame, held_out: Column, share: float = 0.1, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_by_recurrent_model(docs: DataFrame, held_out: Column, share: float = 1.0, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The log 10 probability of every document under a model of those that aren't held out.
 
     Tokens are a text's words between ASCII white space, with A-Z in lower case,
     and one end; a null text has only the end. Word counts come from all learning
-    documents. The network learns from the given share of them, chosen by hash,
-    as its many weights need far less text than the counts do.
+    documents, and the network learns from each of them once. A ``share`` below 1
+    lets it learn from that part only, chosen by hash.
 
     Returns one row per input row: doc_id, held_out, n_tokens, n_known (tokens
     that occur in learning documents), train_tokens (tokens of all of these),

@@ -61,26 +61,30 @@ def _soft_choice(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, tu
 
 
 def _errors(scores: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> np.ndarray:
-    """Probabilities less one where the chosen column is."""
-    wrong = scores[0] / scores[1][:, None]
+    """Probabilities less one where the chosen column is, in place of the odds."""
+    wrong, total = scores
+    wrong /= total[:, None]
     wrong[np.arange(len(wrong)), chosen] -= 1
     return wrong
 
 
-def run_states(weights: Weights, codes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
-    """States after each step of ``codes`` (steps by lanes), led by ``state``; and each step's gates."""
-    hidden = state.shape[1]
-    states, gates = np.empty((len(codes) + 1, *state.shape), np.float32), []
+def run_states(weights: Weights, codes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+    """States after each step of ``codes`` (steps by lanes), led by ``state``; and all steps' gates, new values and what these were given."""
+    (steps, lanes), hidden = codes.shape, state.shape[1]
+    states, given = np.empty((steps + 1, lanes, hidden), np.float32), weights["input"].take(codes, 0)
+    gates, new, kept = given[..., : 2 * hidden], given[..., 2 * hidden :], np.empty((steps, lanes, hidden), np.float32)
     states[0] = state
-    for step, now in enumerate(codes):
-        given = weights["input"][now]
-        kept = states[step] @ weights["state"]
-        both = _squash(given[:, : 2 * hidden] + kept[:, : 2 * hidden])
-        keep, reset = both[:, :hidden], both[:, hidden:]
-        new = np.tanh(reset * kept[:, 2 * hidden :] + given[:, 2 * hidden :])
-        states[step + 1] = new + keep * (states[step] - new)
-        gates.append((keep, reset, new, kept[:, 2 * hidden :]))
-    return states, gates
+    for step in range(steps):
+        led = states[step] @ weights["state"]
+        kept[step] = led[:, 2 * hidden :]
+        gates[step] = _squash(gates[step] + led[:, : 2 * hidden])
+        now = gates[step, :, hidden:] * kept[step]
+        now += new[step]
+        new[step] = np.tanh(now, out=now)
+        np.subtract(states[step], now, out=states[step + 1])
+        states[step + 1] *= gates[step, :, :hidden]
+        states[step + 1] += now
+    return states, (gates[..., :hidden], gates[..., hidden:], new, kept)
 
 
 def score_codes(weights: Weights, states: np.ndarray, codes: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
@@ -98,7 +102,7 @@ def score_codes(weights: Weights, states: np.ndarray, codes: np.ndarray, grads:
         back = wrong @ weights["class"].T
         grads["class"], grads["class_bias"] = states.T @ wrong, wrong.sum(0)
         grads["word"], grads["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
-    order = np.argsort(kind, kind="stable")
+    order = np.argsort(kind.astype(np.int16), kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(classes + 1))
     for c in np.flatnonzero(np.diff(bounds)):
         at = order[bounds[c] : bounds[c + 1]]
@@ -119,20 +123,22 @@ def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, used: n
     logs, back = score_codes(weights, states[1:][used], targets[used], grads)
     outer = np.zeros_like(states[1:])
     outer[used] = back
-    to_input = np.empty((*inputs.shape, weights["input"].shape[1]), np.float32)
-    to_state = np.empty_like(to_input)
+    keep, reset, new, kept = gates
     hidden, later = state.shape[1], np.zeros_like(state)
+    # How a step's gates and new value change its state; the new value also reaches the state before, through the reset.
+    to_new = (1 - keep) * (1 - new * new)
+    to_state = np.stack([(states[:-1] - new) * keep * (1 - keep), to_new * kept * reset * (1 - reset), to_new * reset], axis=2)
+    back_to_state = np.ascontiguousarray(weights["state"].T)
     for step in range(len(inputs) - 1, -1, -1):
-        keep, reset, new, kept = gates[step]
-        change = outer[step] + later
-        d_new = change * (1 - keep) * (1 - new * new)
-        d_keep = change * (states[step] - new) * keep * (1 - keep)
-        d_reset = d_new * kept * reset * (1 - reset)
-        for out, last in ((to_input, d_new), (to_state, d_new * reset)):
-            out[step, :, :hidden], out[step, :, hidden : 2 * hidden], out[step, :, 2 * hidden :] = d_keep, d_reset, last
-        later = change * keep + to_state[step] @ weights["state"].T
+        change = outer[step]
+        change += later
+        to_state[step] *= change[:, None]
+        later = to_state[step].reshape(-1, 3 * hidden) @ back_to_state
+        later += change * keep[step]
     grads["state"] = states[:-1].reshape(-1, hidden).T @ to_state.reshape(-1, 3 * hidden)
-    order = np.argsort(inputs, axis=None, kind="stable")
+    to_input = to_state
+    np.multiply(to_new, outer, out=to_input[:, :, 2])
+    order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
     codes = inputs.ravel()[order]
     first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
     grads["input"] = np.zeros_like(weights["input"])
@@ -169,7 +175,7 @@ class Lanes:
             yield np.maximum(codes[:-1], 0), codes[1:], codes[1:] >= 0
 
 
-def learn(weights: Weights, docs: Iterable[tuple[Any, np.ndarray]], start: int, width: int = 64, steps: int = 16, rate: float = 0.01) -> tuple[Weights, int]:
+def learn(weights: Weights, docs: Iterable[tuple[Any, np.ndarray]], start: int, width: int = 256, steps: int = 16, rate: float = 0.02) -> tuple[Weights, int]:
     """Adam over one pass of the documents' codes; returns the new weights and the number of codes."""
     weights = {name: w.copy() for name, w in weights.items()}
     mean = {name: np.zeros_like(w) for name, w in weights.items()}

@@ -87,6 +87,21 @@ def test_scores(spark, monkeypatch, listed):
     assert all(r.score < 0 for r in got)
 
 
+def test_network_learns_from_all_documents(spark):
+    rng = random.Random(4)
+    # Two made-up languages, so that learning from more texts shows in the scores.
+    words = [[f"{a}{b}{end}" for a in "bdfgk" for b in "aeiou"] for end in ("n", "st")]
+    rows = [(i, " ".join(rng.choices(words[i % 2], k=60))) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    held = F.col("doc_id") % 10 < 2
+    usual, whole, tenth = (
+        recurrent_lm.score_by_recurrent_model(docs, held, **share).where("held_out").agg(F.sum("score")).first()[0]
+        for share in ({}, {"share": 1}, {"share": 0.1})
+    )
+    assert usual == pytest.approx(whole, rel=1e-3)
+    assert usual > 0.97 * tenth
+
+
 def test_without_learning_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     got = recurrent_lm.score_by_recurrent_model(docs, F.lit(True)).orderBy("doc_id").collect()
