@@ -1,11 +1,13 @@
 """Scores and segments at every month end of the order history, and the
 month-to-month segment transitions.
 
-Orders are reduced once to per-(customer, month) partials.  Every customer is
-then given one row per month end from their first month on, the partials are
-accumulated with a running window per customer (at most one row per month),
-and the quartiles are cut separately inside each month end.  No step sorts all
-customers in one task.
+Orders are reduced once to per-(customer, month) partials, which are accumulated
+with a running window per customer (at most one row per month).  Only these are
+stored: the rows of months without orders repeat the last one's totals and are
+filled in wherever the history is read.  The quartiles are cut separately inside
+each month end, by comparing every row with the first row of each quartile.  So
+the history, many times as long as the customer list, is neither sorted nor
+shuffled as a whole, and a customer's rows stay together.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from ..functions.bands import band_at_least
 from ..functions.numeric import sql_literal
 from ..functions.text import canonical_channel
 from ..operators.materialize import materialize
-from ..operators.tiling import ntile_columns
+from ..operators.tiling import ntile_columns_in_groups
 from .model import model_chain_sql
 
 HISTORY_COLUMNS = [
@@ -41,26 +43,19 @@ def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.da
         F.sum(price).alias("_s"),
         F.max(date).alias("_d"),
     )
-    firsts = monthly.groupBy("customerid").agg(F.min("monthend").alias("_first"))
-    grid = firsts.select(
-        "customerid",
-        F.expr(
-            f"explode(transform(sequence(0, CAST(months_between({hi}, _first) AS INT)), "
-            f"i -> last_day(add_months(_first, i))))"
-        ).alias("monthend"),
-    )
-    known = monthly.withColumnsRenamed({"customerid": "_id", "monthend": "_month"})
-    same = F.col("customerid").eqNullSafe(F.col("_id")) & (F.col("monthend") == F.col("_month"))
-    filled = grid.join(known, same, "left").drop("_id", "_month")
     running = Window.partitionBy("customerid").orderBy("monthend").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = filled.select(
-        "monthend",
+    totals = monthly.select(
         "customerid",
+        F.col("monthend").alias("_from"),
+        F.expr("last_day(add_months(lead(monthend) OVER (PARTITION BY customerid ORDER BY monthend), -1))").alias("_until"),
         F.max("_d").over(running).alias("lastorderdate"),
-        F.sum(F.coalesce(F.col("_n"), F.lit(0))).over(running).cast("bigint").alias("frequency"),
+        F.sum("_n").over(running).cast("bigint").alias("frequency"),
         F.sum("_s").over(running).cast("decimal(18,2)").alias("monetary"),
     )
-    return cumulative.select(
+    months = F.expr(
+        f"transform(sequence(0, CAST(months_between(coalesce(_until, {hi}), _from) AS INT)), i -> last_day(add_months(_from, i)))"
+    )
+    return materialize(totals).withColumn("monthend", F.explode(months)).select(
         "monthend",
         "customerid",
         F.datediff("monthend", "lastorderdate").cast("int").alias("recencydays"),
@@ -71,8 +66,7 @@ def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.da
 
 def monthly_history(base: DataFrame, rules: tuple[Band, ...] = SEGMENT_RULES) -> DataFrame:
     """Scores and segment of every customer at every month end."""
-    base = materialize(base)
-    scored = ntile_columns(
+    scored = ntile_columns_in_groups(
         base,
         [("recencydays", "rscore", True), ("frequency", "fscore", False), ("monetary", "mscore", False)],
         id_col="customerid",

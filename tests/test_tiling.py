@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from rfmspark.operators.tiling import approximate_ntile_columns, ntile_columns, tile_starts
+from rfmspark.operators.tiling import approximate_ntile_columns, ntile_columns, ntile_columns_in_groups, tile_starts
 
 
 def tile_of_position(p: int, n: int, buckets: int) -> int:
@@ -70,6 +70,19 @@ def test_grouped_tiles_and_reverse(spark):
     assert got == expected
 
 
+def test_tiles_in_groups_without_moving_rows(spark):
+    rows = [*_rows(5, 2999), {"id": None, "g": "a", "v": 1}, {"id": 5000, "g": None, "v": 2}, {"id": 5001, "g": None, "v": None}]
+    df = spark.createDataFrame(rows, "id long, g string, v int")
+    expected = brute_ntile(rows, "v", 4, True, by="g")
+    # The lower accuracy looks for the first rows of the tiles near the sketches' values only.
+    for accuracy in (10_000, 200):
+        tiled = ntile_columns_in_groups(df, [("v", "t", False), ("v", "back", True)], "id", "g", accuracy=accuracy)
+        assert {r.id: (r.t, r.back) for r in tiled.collect()} == {k: (t, 5 - t) for k, t in expected.items()}
+    plan = tiled._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
+    assert ntile_columns_in_groups(df.limit(0), [("v", "t", False)], "id", "g").count() == 0
+
+
 def test_more_partitions_than_rows_and_no_rows(spark):
     rows = _rows(4, 5)
     df = spark.createDataFrame(rows, "id long, g string, v int").repartition(12)
