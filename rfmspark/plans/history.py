@@ -80,20 +80,13 @@ def customer_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0])
     """Every customer's segment at each month end after ``first`` and a month earlier.
 
     Customers absent the month before come from New.
-    The previous month is matched on (customer, month end), so both sides
-    shuffle on that composite key and no customer's history meets another's.
+    A customer has one row per month end, so all of them meet in one task.
     """
-    prev = history.select(
-        F.col("customerid").alias("_pid"),
-        F.expr("last_day(add_months(monthend, 1))").alias("_next"),
-        F.col("segment").alias("_from"),
-    )
-    cur = history.where(F.col("monthend") > F.lit(first)).select(
-        "monthend", "customerid", F.col("segment").alias("tosegment")
-    )
-    cond = (cur["monthend"] == prev["_next"]) & cur["customerid"].eqNullSafe(prev["_pid"])
-    came_from = F.coalesce(F.col("_from"), F.lit(NEW_SEGMENT)).alias("fromsegment")
-    return cur.join(prev, cond, "left").select("monthend", "customerid", came_from, "tosegment")
+    before = F.lag(F.struct("monthend", "segment")).over(Window.partitionBy("customerid").orderBy("monthend"))
+    moves = history.select("monthend", "customerid", F.col("segment").alias("tosegment"), before.alias("_before"))
+    month_before = F.col("_before.monthend") == F.last_day(F.add_months("monthend", -1))
+    came_from = F.when(month_before, F.col("_before.segment")).otherwise(F.lit(NEW_SEGMENT)).alias("fromsegment")
+    return moves.where(F.col("monthend") > F.lit(first)).select("monthend", "customerid", came_from, "tosegment")
 
 
 def segment_transitions(history: DataFrame, first: dt.date = HISTORY_RANGE[0]) -> DataFrame:
