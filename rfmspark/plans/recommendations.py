@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.materialize import materialize
 from .model import MODEL_SQL
-from .strategy import customer_products, favourite_products
+from .strategy import customer_products
 
 
 def product_pairs(based: DataFrame, bought: DataFrame, per_part: int = 1000) -> DataFrame:
@@ -34,11 +34,15 @@ def product_recommendations(orders: DataFrame, per_customer: int = 3) -> DataFra
     Closeness is the share of customers who ordered both among those who
     ordered either; ties go by name. A customer of n products meets at most
     n - 1 of them among the candidates, so only the first n - 1 +
-    ``per_customer`` candidates are looked up.
+    ``per_customer`` candidates are looked up. Products are paired by numbers, as
+    their names would make up most of what is shuffled.
     """
     products = materialize(customer_products(orders))
-    bought = products.select("customer_id", "product")
-    favourites = favourite_products(products).select("customer_id", F.col("product").alias("basedon"))
+    names = materialize(products.select(F.col("product").alias("name")).distinct().withColumn("product", F.monotonically_increasing_id()))
+    numbered = materialize(products.withColumnRenamed("product", "name").join(names, "name"))
+    bought = numbered.select("customer_id", "product")
+    best = F.min(F.struct(-F.col("productorders"), -F.col("productspend"), "name", "product"))
+    favourites = numbered.groupBy("customer_id").agg(best["product"].alias("basedon"))
     based = bought.join(favourites.select(F.col("basedon").alias("product")).distinct(), "product")
     pairs = product_pairs(based, bought)
     buyers = bought.groupBy("product").agg(F.count("*").alias("buyers"))
@@ -46,15 +50,17 @@ def product_recommendations(orders: DataFrame, per_customer: int = 3) -> DataFra
         "eitherbuyers", F.col("buyers") + F.col("basedonbuyers") - F.col("bothbuyers")
     )
     closeness = F.col("bothbuyers").cast("decimal(18,0)") / F.col("eitherbuyers").cast("decimal(18,0)")
-    nearest = Window.partitionBy("basedon").orderBy(closeness.desc(), "product")
-    ranked = counted.select("basedon", "product", "bothbuyers", "eitherbuyers", F.row_number().over(nearest).alias("place"))
+    nearest = Window.partitionBy("basedon").orderBy(closeness.desc(), "name")
+    ranked = counted.join(names, "product").select("basedon", "product", "bothbuyers", "eitherbuyers", F.row_number().over(nearest).alias("place"))
     places = bought.groupBy("customer_id").agg(F.count("*").alias("n")).join(favourites, "customer_id").select(
         "customer_id", "basedon", F.explode(F.sequence(F.lit(1), (F.col("n") - 1 + per_customer).cast("int"))).alias("place")
     )
     fresh = places.join(ranked, ["basedon", "place"]).join(bought, ["customer_id", "product"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return fresh.withColumn("productrank", rank).where(F.col("productrank") <= per_customer).select(
-        F.col("customer_id").alias("customerid"), "productrank", "product", "basedon", "bothbuyers", "eitherbuyers"
+    kept = fresh.withColumn("productrank", rank).where(F.col("productrank") <= per_customer)
+    return kept.join(names, "product").join(names.toDF("basedonname", "basedon"), "basedon").select(
+        F.col("customer_id").alias("customerid"), "productrank", F.col("name").alias("product"), F.col("basedonname").alias("basedon"),
+        "bothbuyers", "eitherbuyers",
     )
 
 
