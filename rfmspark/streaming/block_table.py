@@ -47,10 +47,13 @@ class BlockTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def replace(self, run: int, version: dict[str, str], blocks: Iterable[str], rows: DataFrame) -> DataFrame:
-        """Write ``rows`` as the whole content of ``blocks`` and make them current; returns the written rows, with any further columns."""
+        """Write ``rows`` as the whole content of ``blocks`` and make them current; returns the written rows, with any further columns.
+
+        Every task writes a file for each block that it has rows of, so a block's rows should lie in few partitions.
+        """
         folder = f"rows-{run}-{uuid.uuid4()}"
         path = os.path.join(self.path, folder)
-        rows.hint("rebalance", "block").write.partitionBy("block").parquet(path)
+        rows.write.partitionBy("block").parquet(path)
         kept = rows.select("block").schema
         found = {r.block for r in self.spark.read.schema(kept).option("basePath", path).parquet(path).distinct().collect()}
         changed = {b: f for b, f in version.items() if b not in set(blocks)} | dict.fromkeys(found, folder)

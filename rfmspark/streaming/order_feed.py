@@ -132,10 +132,12 @@ def fold_order_records(spark: SparkSession, records: DataFrame, state: str, run:
     version, touched = orders.version(before=run), _touched(records, block)
     before = F.struct(*ORDER_KEY, "customer_id", "order_date", "total_price")
     both = records.withColumn("was", F.lit(None)).unionByName(orders.read(version, touched).withColumn("was", before))
-    latest = both.groupBy("order_id").agg(
+    # Records move once, to where their block is written: about one block per task, so that a task's rows fit its memory.
+    placed = both.withColumn("block", block).repartitionByRange(max(1, len(touched)), "block", "order_id")
+    latest = placed.groupBy("block", "order_id").agg(
         F.max_by(F.struct(*[c for c in FEED_SCHEMA.fieldNames() if c != "order_id"]), F.struct(*ORDER_KEY)).alias("now"), F.max("was").alias("was")
-    ).select("order_id", "now.*", "was")
-    written = orders.replace(run, version, touched, latest.withColumn("block", block))
+    ).select("order_id", "now.*", "was", "block")
+    written = orders.replace(run, version, touched, latest)
 
     newer = F.struct(*ORDER_KEY) > F.struct(*[f"was.{c}" for c in ORDER_KEY])
     changed = written.where(F.col("was").isNull() | newer)
@@ -154,7 +156,7 @@ def _fold_customers(spark: SparkSession, changes: DataFrame, state: str, run: in
         F.when(F.sum("priced") > 0, F.sum("revenue")).cast("decimal(18,2)").alias("monetary"),
         F.sort_array(F.collect_list(F.struct("order_date", "orders", "revenue", "priced"))).alias("days"),
     )
-    customers.replace(run, version, touched, totals.withColumn("block", _customer_block("customerid")))
+    customers.replace(run, version, touched, totals.withColumn("block", _customer_block("customerid")).hint("rebalance", "block"))
 
 
 def current_orders(spark: SparkSession, state: str) -> DataFrame:

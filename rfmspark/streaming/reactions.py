@@ -58,7 +58,7 @@ def fold_events(spark: SparkSession, batch: DataFrame, state: str, run: int) ->
     version = table.version(before=run)
     touched = [r.block for r in events.select(block.alias("block")).distinct().collect()]
     joined = join_reactions(table.read(version, touched).unionByName(events))
-    table.replace(run, version, touched, joined.withColumn("block", block))
+    table.replace(run, version, touched, joined.withColumn("block", block).hint("rebalance", "block"))
 
 
 def run_reaction_stream(spark: SparkSession, source: str, state: str, checkpoint: str | None = None,

@@ -8,6 +8,7 @@ from decimal import Decimal
 from rfmspark.sources.sinks import read_version
 from rfmspark.sources.tables import FEED_SCHEMA
 from rfmspark.streaming import order_feed
+from rfmspark.streaming.block_table import BlockTable
 
 
 def record(number, order_id, customer, price, day=1):
@@ -62,6 +63,23 @@ def test_a_run_reads_only_the_blocks_it_touches(spark, tmp_path):
     assert order_feed.current_orders(spark, state).count() == 401
 
 
+def test_records_move_once_and_unsorted(spark, tmp_path, monkeypatch):
+    plans, replace = [], BlockTable.replace
+
+    def noted(table, run, version, blocks, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(table, run, version, blocks, rows)
+
+    monkeypatch.setattr(BlockTable, "replace", noted)
+    rows = [record(k, f"WO-{1000 + k % 300}", k % 7, k) for k in range(400)]
+    order_feed.fold_order_records(spark, spark.createDataFrame(rows, FEED_SCHEMA), str(tmp_path), 0, block_digits=2)
+    after, before = plans[0].split("Exchange")
+    assert "Sort" in after and "Sort" not in before
+    assert order_feed.current_orders(spark, str(tmp_path)).count() == 300
+    # One block per task, give or take its edges: tasks write few files.
+    assert len(order_feed.order_table(spark, str(tmp_path)).read(order_feed.order_table(spark, str(tmp_path)).version()).inputFiles()) <= 6
+
+
 def test_stream_goes_on_after_a_stop(spark, tmp_path):
     source, state = f"{tmp_path}/web_orders.parquet", f"{tmp_path}/state"
     for rows in ([record(1, "a", 1, 5)], [record(2, "a", 1, 6), record(3, "b", 1, 1)]):
