@@ -41,11 +41,12 @@ def start_weights(counts: np.ndarray, classes: int, class_size: int, hidden: int
 
 def _squash(x: np.ndarray) -> np.ndarray:
     """The logistic function, in place."""
-    x *= np.float32(0.5)
-    np.tanh(x, out=x)
-    x *= np.float32(0.5)
-    x += np.float32(0.5)
-    return x
+    np.negative(x, out=x)
+    # Beyond this the result is as good as zero, and exp would overflow.
+    np.minimum(x, np.float32(80), out=x)
+    np.exp(x, out=x)
+    x += np.float32(1)
+    return np.reciprocal(x, out=x)
 
 
 def _soft_choice(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
@@ -56,7 +57,8 @@ def _soft_choice(scores: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, tu
     each = np.arange(len(scores))
     picked = scores[each, chosen]
     np.exp(scores, out=scores)
-    total = scores.sum(1)
+    # A product with ones adds up short rows faster than a sum over them.
+    total = scores @ np.ones(scores.shape[1], scores.dtype)
     return picked - np.log(total), (scores, total)
 
 
@@ -95,7 +97,9 @@ def score_codes(weights: Weights, states: np.ndarray, codes: np.ndarray, grads:
     classes, _, size = weights["word"].shape
     words = classes * size
     kind = np.where(codes < words, codes // size, codes - words + classes)
-    out, odds = _soft_choice(states @ weights["class"] + weights["class_bias"], kind)
+    scores = states @ weights["class"]
+    scores += weights["class_bias"]
+    out, odds = _soft_choice(scores, kind)
     back = None
     if grads is not None:
         wrong = _errors(odds, kind)
@@ -104,15 +108,23 @@ def score_codes(weights: Weights, states: np.ndarray, codes: np.ndarray, grads:
         grads["word"], grads["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
     order = np.argsort(kind.astype(np.int16), kind="stable")
     bounds = np.searchsorted(kind[order], np.arange(classes + 1))
+    # Rows are brought together by class once, so that each class is a slice.
+    at = order[: bounds[-1]]
+    by_class, places = states[at], codes[at] % size
+    logs, more = np.empty(len(at), out.dtype), np.empty_like(by_class)
     for c in np.flatnonzero(np.diff(bounds)):
-        at = order[bounds[c] : bounds[c + 1]]
-        word, mine = codes[at] - c * size, states[at]
-        logs, odds = _soft_choice(mine @ weights["word"][c] + weights["word_bias"][c], word)
-        out[at] += logs
+        part = slice(bounds[c], bounds[c + 1])
+        word, mine = places[part], by_class[part]
+        scores = mine @ weights["word"][c]
+        scores += weights["word_bias"][c]
+        logs[part], odds = _soft_choice(scores, word)
         if grads is not None:
             wrong = _errors(odds, word)
-            back[at] += wrong @ weights["word"][c].T
+            np.matmul(wrong, weights["word"][c].T, out=more[part])
             grads["word"][c], grads["word_bias"][c] = mine.T @ wrong, wrong.sum(0)
+    out[at] += logs
+    if grads is not None:
+        back[at] += more
     return out, back
 
 

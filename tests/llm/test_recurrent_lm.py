@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmspark.llm import recurrent_lm
-from rfmspark.llm.recurrent_network import gradients, run_states, score_codes, score_documents, start_weights
+from rfmspark.llm.recurrent_network import _squash, gradients, run_states, score_codes, score_documents, start_weights
 
 
 def test_words_of_part_of_an_array():
@@ -48,6 +48,11 @@ def test_gradients_match_differences():
             assert grad.ravel()[place] == pytest.approx((logs[1] - logs[0]) / 2e-2, rel=2e-2, abs=3e-3), name
 
 
+def test_logistic_function_at_its_ends():
+    with np.errstate(over="raise", invalid="raise"):
+        assert _squash(np.array([-1e4, -2, 0, 2, 1e4], np.float32)) == pytest.approx([0, 1 / (1 + math.exp(2)), 0.5, 1 / (1 + math.exp(-2)), 1])
+
+
 def test_windows_and_neighbours_dont_change_a_score():
     weights, rng = small_network()
     docs = [(k, rng.integers(0, 11, n)) for k, n in enumerate((1, 70, 3, 16, 17, 200, 1))]
