@@ -5,9 +5,9 @@ Orders are reduced once to per-(customer, month) partials, which are accumulated
 with a running window per customer (at most one row per month).  Only these are
 stored: the rows of months without orders repeat the last one's totals and are
 filled in wherever the history is read.  The quartiles are cut separately inside
-each month end, by comparing every row with the first row of each quartile.  So
-the history, many times as long as the customer list, is neither sorted nor
-shuffled as a whole, and a customer's rows stay together.
+each month end: their first rows are found among the stored totals, and every row
+is compared with them.  So the history, many times as long as the customer list, is
+neither sorted nor shuffled as a whole, and a customer's rows stay together.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from ..config import HISTORY_RANGE, NEW_SEGMENT, SEGMENT_RULES, Band
 from ..functions.bands import band_at_least
-from ..functions.numeric import sql_literal
 from ..functions.text import canonical_channel
 from ..operators.materialize import materialize
 from ..operators.tiling import ntile_columns_in_groups
@@ -31,31 +30,34 @@ HISTORY_COLUMNS = [
 ]
 
 
-def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.date = HISTORY_RANGE[1],
-               customer: str = "customer_id", date: str = "order_date", price: str = "total_price") -> DataFrame:
-    """RFM base per month end ``E`` in ``[first, last]``: orders dated on or
-    before ``E``, recency measured to ``E``; one row per customer present."""
-    lo, hi = sql_literal(first), sql_literal(last)
+def month_totals(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.date = HISTORY_RANGE[1],
+                 customer: str = "customer_id", date: str = "order_date", price: str = "total_price") -> DataFrame:
+    """Every customer's totals after each month with orders, and the month ends in
+    ``[first, last]`` at which they hold (an array, ``monthend``)."""
+    ends = _month_ends(first, last)
     dated = orders.where(F.col(date).isNotNull() & (F.col(date) <= F.lit(last)))
-    bucket = F.expr(f"greatest(last_day({date}), {lo})")
-    monthly = dated.groupBy(F.col(customer).alias("customerid"), bucket.alias("monthend")).agg(
+    month = (F.year(date) - first.year) * 12 + F.month(date) - first.month
+    monthly = dated.groupBy(F.col(customer).alias("customerid"), F.greatest(month, F.lit(0)).alias("_month")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(price).alias("_s"),
         F.max(date).alias("_d"),
     )
-    running = Window.partitionBy("customerid").orderBy("monthend").rowsBetween(Window.unboundedPreceding, 0)
-    totals = monthly.select(
+    by_month = Window.partitionBy("customerid").orderBy("_month")
+    running = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    totals = materialize(monthly.select(
         "customerid",
-        F.col("monthend").alias("_from"),
-        F.expr("last_day(add_months(lead(monthend) OVER (PARTITION BY customerid ORDER BY monthend), -1))").alias("_until"),
+        "_month",
+        (F.lead("_month", 1, len(ends)).over(by_month) - F.col("_month")).alias("_months"),
         F.max("_d").over(running).alias("lastorderdate"),
         F.sum("_n").over(running).cast("bigint").alias("frequency"),
         F.sum("_s").over(running).cast("decimal(18,2)").alias("monetary"),
-    )
-    months = F.expr(
-        f"transform(sequence(0, CAST(months_between(coalesce(_until, {hi}), _from) AS INT)), i -> last_day(add_months(_from, i)))"
-    )
-    return materialize(totals).withColumn("monthend", F.explode(months)).select(
+    ))
+    held = F.slice(F.array(*map(F.lit, ends)), F.col("_month") + 1, F.col("_months"))
+    return totals.select("customerid", held.alias("monthend"), "lastorderdate", "frequency", "monetary")
+
+
+def _at_month_ends(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("monthend", F.explode("monthend")).select(
         "monthend",
         "customerid",
         F.datediff("monthend", "lastorderdate").cast("int").alias("recencydays"),
@@ -64,13 +66,24 @@ def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.da
     )
 
 
-def monthly_history(base: DataFrame, rules: tuple[Band, ...] = SEGMENT_RULES) -> DataFrame:
+def month_base(orders: DataFrame, first: dt.date = HISTORY_RANGE[0], last: dt.date = HISTORY_RANGE[1]) -> DataFrame:
+    """RFM base per month end ``E`` in ``[first, last]``: orders dated on or
+    before ``E``, recency measured to ``E``; one row per customer present."""
+    return _at_month_ends(month_totals(orders, first, last))
+
+
+def monthly_history(orders: DataFrame, rules: tuple[Band, ...] = SEGMENT_RULES) -> DataFrame:
     """Scores and segment of every customer at every month end."""
+    totals = month_totals(orders)
+    # At any month end, customers stand in the same order by recency as by the days from their last order to a fixed date.
+    idle = F.datediff(F.lit(HISTORY_RANGE[1]), "lastorderdate")
+    late = F.datediff(F.lit(HISTORY_RANGE[1]), "monthend")
     scored = ntile_columns_in_groups(
-        base,
-        [("recencydays", "rscore", True), ("frequency", "fscore", False), ("monetary", "mscore", False)],
+        _at_month_ends(totals).withColumn("_idle", F.col("recencydays") + late),
+        [("_idle", "rscore", True), ("frequency", "fscore", False), ("monetary", "mscore", False)],
         id_col="customerid",
         by="monthend",
+        spans=totals.withColumn("_idle", idle),
     )
     total = scored.withColumn("rfmtotalscore", F.expr("CAST(rscore + fscore + mscore AS INT)"))
     return total.withColumn("segment", band_at_least("rfmtotalscore", rules)).select(*HISTORY_COLUMNS)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from rfmspark.operators.tiling import approximate_ntile_columns, ntile_columns, ntile_columns_in_groups, tile_starts
 
 
@@ -83,6 +85,18 @@ def test_tiles_in_groups_without_moving_rows(spark):
     assert ntile_columns_in_groups(df.limit(0), [("v", "t", False)], "id", "g").count() == 0
 
 
+def test_tiles_in_groups_are_sought_among_spans(spark):
+    rnd = random.Random(6)
+    spans = [{"id": i or None, "v": rnd.choice([None, 1, 2, 2, rnd.randint(0, 90)]), "g": list(range(rnd.randint(0, 3), 5))} for i in range(900)]
+    rows = [{**r, "g": g} for r in spans for g in r["g"]]
+    brief = spark.createDataFrame(spans, "id long, v int, g array<int>")
+    unread = brief.withColumn("g", F.raise_error(F.lit("the rows were read to find the tiles")).cast("int"))
+    ntile_columns_in_groups(unread, [("v", "t", False)], "id", "g", accuracy=200, spans=brief)
+    tiled = ntile_columns_in_groups(brief.withColumn("g", F.explode("g")), [("v", "t", False)], "id", "g", accuracy=200, spans=brief)
+    got = {(r.g, r.id): r.t for r in tiled.collect()}
+    assert got == {(g, k): t for g in range(5) for k, t in brute_ntile([r for r in rows if r["g"] == g], "v", 4, True).items()}
+
+
 def test_more_partitions_than_rows_and_no_rows(spark):
     rows = _rows(4, 5)
     df = spark.createDataFrame(rows, "id long, g string, v int").repartition(12)
