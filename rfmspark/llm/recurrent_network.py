@@ -11,6 +11,7 @@ as a whole however long it is. Learning goes back to the start of the window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from typing import Any
 
@@ -19,19 +20,44 @@ import numpy as np
 Weights = dict[str, np.ndarray]
 
 
+class Room:
+    """Arrays used again from window to window: to get new memory each time takes longer than the sums done in it."""
+
+    def __init__(self) -> None:
+        self.arrays: dict[str, np.ndarray] = {}
+
+    def __call__(self, name: str, *shape: int) -> np.ndarray:
+        """An array of this shape with any content, valid until the name is asked for again."""
+        size = math.prod(shape)
+        if name not in self.arrays or self.arrays[name].size < size:
+            self.arrays[name] = np.empty(size, np.float32)
+        return self.arrays[name][:size].reshape(shape)
+
+    def rows(self, name: str, table: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """The rows of a table with these numbers."""
+        # With any other mode, numpy would fill an array of its own first.
+        return table.take(which, 0, out=self(name, *which.shape, *table.shape[1:]), mode="clip")
+
+
 def start_weights(counts: np.ndarray, classes: int, class_size: int, hidden: int, seed: int = 0) -> Weights:
     """Weights that predict each code by its share of ``counts``, whatever came before.
 
     The first ``classes * class_size`` codes are words, each ``class_size`` of
-    them a class; every further code is a class of its own.
+    them a class; every further code is a class of its own. What leads to the
+    gate that keeps the state, to the one that resets it and to the new value
+    lies apart, so that each is worked on as one piece.
     """
     rng = np.random.default_rng(seed)
     words = classes * class_size
     by_class = counts[:words].reshape(classes, class_size) + 0.01
     totals = np.r_[by_class.sum(1), counts[words:] + 0.01]
+
+    def drawn(rows: int, spread: float) -> np.ndarray:
+        return np.ascontiguousarray(rng.normal(0, spread, (rows, 3, hidden)).transpose(1, 0, 2), np.float32)
+
     return {
-        "input": rng.normal(0, 0.1, (len(counts), 3 * hidden)).astype(np.float32),
-        "state": rng.normal(0, 0.5 / np.sqrt(hidden), (hidden, 3 * hidden)).astype(np.float32),
+        "input": drawn(len(counts), 0.1),
+        "state": drawn(hidden, 0.5 / np.sqrt(hidden)),
         "class": np.zeros((hidden, len(totals)), np.float32),
         "class_bias": np.log(totals / totals.sum()).astype(np.float32),
         "word": np.zeros((classes, hidden, class_size), np.float32),
@@ -70,91 +96,139 @@ def _errors(scores: tuple[np.ndarray, np.ndarray], chosen: np.ndarray) -> np.nda
     return wrong
 
 
-def run_states(weights: Weights, codes: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-    """States after each step of ``codes`` (steps by lanes), led by ``state``; and all steps' gates, new values and what these were given."""
+def run_states(weights: Weights, codes: np.ndarray, state: np.ndarray, room: Room | None = None) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """States after each step of ``codes`` (steps by lanes), led by ``state``; and all steps' two gates and new values, and what the latter kept of the state."""
+    room = room or Room()
     (steps, lanes), hidden = codes.shape, state.shape[1]
-    states, given = np.empty((steps + 1, lanes, hidden), np.float32), weights["input"].take(codes, 0)
-    gates, new, kept = given[..., : 2 * hidden], given[..., 2 * hidden :], np.empty((steps, lanes, hidden), np.float32)
+    states, kept, led = room("states", steps + 1, lanes, hidden), room("kept", steps, lanes, hidden), room("led", 3, lanes, hidden)
+    given = room("given", 3, steps, lanes, hidden)
+    for table, rows in zip(weights["input"].astype(np.float32, copy=False), given, strict=True):
+        table.take(codes, 0, out=rows, mode="clip")
     states[0] = state
     for step in range(steps):
-        led = states[step] @ weights["state"]
-        kept[step] = led[:, 2 * hidden :]
-        gates[step] = _squash(gates[step] + led[:, : 2 * hidden])
-        now = gates[step, :, hidden:] * kept[step]
-        now += new[step]
-        new[step] = np.tanh(now, out=now)
-        np.subtract(states[step], now, out=states[step + 1])
-        states[step + 1] *= gates[step, :, :hidden]
-        states[step + 1] += now
-    return states, (gates[..., :hidden], gates[..., hidden:], new, kept)
-
-
-def score_codes(weights: Weights, states: np.ndarray, codes: np.ndarray, grads: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
+        before, after, gates, new = states[step], states[step + 1], given[:2, step], given[2, step]
+        np.matmul(before, weights["state"], out=led)
+        kept[step] = led[2]
+        gates += led[:2]
+        _squash(gates)
+        np.multiply(gates[1], led[2], out=after)
+        new += after
+        np.tanh(new, out=new)
+        np.subtract(before, new, out=after)
+        after *= gates[0]
+        after += new
+    return states, (given, kept)
+
+
+def score_codes(
+    weights: Weights, states: np.ndarray, codes: np.ndarray, grads: Weights | None = None, room: Room | None = None
+) -> tuple[np.ndarray, np.ndarray | None]:
     """Natural log probability of each code after its state.
 
     With ``grads``, the gradients of the negated sum are set there, and that of the states is returned as well.
     """
-    classes, _, size = weights["word"].shape
+    room = room or Room()
+    classes, hidden, size = weights["word"].shape
     words = classes * size
     kind = np.where(codes < words, codes // size, codes - words + classes)
-    scores = states @ weights["class"]
-    scores += weights["class_bias"]
-    out, odds = _soft_choice(scores, kind)
-    back = None
-    if grads is not None:
-        wrong = _errors(odds, kind)
-        back = wrong @ weights["class"].T
-        grads["class"], grads["class_bias"] = states.T @ wrong, wrong.sum(0)
-        grads["word"], grads["word_bias"] = np.zeros_like(weights["word"]), np.zeros_like(weights["word_bias"])
-    order = np.argsort(kind.astype(np.int16), kind="stable")
-    bounds = np.searchsorted(kind[order], np.arange(classes + 1))
     # Rows are brought together by class once, so that each class is a slice.
-    at = order[: bounds[-1]]
-    by_class, places = states[at], codes[at] % size
-    logs, more = np.empty(len(at), out.dtype), np.empty_like(by_class)
-    for c in np.flatnonzero(np.diff(bounds)):
-        part = slice(bounds[c], bounds[c + 1])
-        word, mine = places[part], by_class[part]
-        scores = mine @ weights["word"][c]
-        scores += weights["word_bias"][c]
-        logs[part], odds = _soft_choice(scores, word)
-        if grads is not None:
-            wrong = _errors(odds, word)
-            np.matmul(wrong, weights["word"][c].T, out=more[part])
-            grads["word"][c], grads["word_bias"][c] = mine.T @ wrong, wrong.sum(0)
-    out[at] += logs
-    if grads is not None:
-        back[at] += more
+    order = np.argsort(kind.astype(np.int16), kind="stable")
+    kind, states = kind[order], room.rows("sorted", states.astype(np.float32, copy=False), order)
+    bounds = np.searchsorted(kind, np.arange(classes + 1)).tolist()
+    parts = [(c, slice(a, b)) for c, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)) if a < b]
+    scores = np.matmul(states, weights["class"], out=room("classes", len(kind), weights["class"].shape[1]))
+    scores += weights["class_bias"]
+    logs, odds = _soft_choice(scores, kind)
+    places = codes[order[: bounds[-1]]] % size
+    scores = room("words", len(places), size)
+    for c, part in parts:
+        np.matmul(states[part], weights["word"][c], out=scores[part])
+        scores[part] += weights["word_bias"][c]
+    more, word_odds = _soft_choice(scores, places)
+    logs[: bounds[-1]] += more
+    out = np.empty_like(logs)
+    out[order] = logs
+    if grads is None:
+        return out, None
+    wrong, each = _errors(odds, kind), np.ones(len(states), np.float32)
+    change = np.matmul(wrong, weights["class"].T, out=room("change", len(kind), hidden))
+    grads["class"][:], grads["class_bias"][:] = (wrong.T @ states).T, each @ wrong
+    grads["word"][:], grads["word_bias"][:] = 0, 0
+    wrong = _errors(word_odds, places)
+    for c, part in parts:
+        change[part] += wrong[part] @ weights["word"][c].T
+        np.matmul(states[part].T, wrong[part], out=grads["word"][c])
+        np.matmul(each[part], wrong[part], out=grads["word_bias"][c])
+    back = room("back", len(kind), hidden)
+    back[order] = change
     return out, back
 
 
-def gradients(weights: Weights, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray, float]:
-    """Gradients of a window's negated log probability, its last state, and the log probability."""
-    states, gates = run_states(weights, inputs, state)
-    grads: Weights = {}
-    logs, back = score_codes(weights, states[1:][used], targets[used], grads)
-    outer = np.zeros_like(states[1:])
-    outer[used] = back
-    keep, reset, new, kept = gates
-    hidden, later = state.shape[1], np.zeros_like(state)
+def _sum_by_code(rows: np.ndarray, codes: np.ndarray, sums: np.ndarray, room: Room) -> None:
+    """Set in ``sums`` (three by codes by columns) the sums of each code's rows (three by rows by columns).
+
+    All codes' first rows are added at once, then all second ones, and so on, the
+    most frequent codes leading, so that each sum is one over whole stretches.
+    """
+    counts = np.bincount(codes, minlength=sums.shape[1])
+    by_count = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    label, counts = np.empty(sums.shape[1], np.int16), counts[by_count]
+    label[by_count] = np.arange(len(by_count))
+    order = np.argsort(label[codes], kind="stable")
+    turn = np.arange(len(codes)) - np.repeat(np.cumsum(counts) - counts, counts)
+    # Short integers are sorted without comparing them.
+    order = order[np.argsort(turn.astype(np.min_scalar_type(len(codes))), kind="stable")]
+    dealt = room("dealt", *rows.shape)
+    for some, out in zip(rows, dealt, strict=True):
+        some.take(order, 0, out=out, mode="clip")
+    at = len(by_count)
+    total = dealt[:, :at]
+    for size in np.bincount(turn)[1:].tolist():
+        total[:, :size] += dealt[:, at : at + size]
+        at += size
+    sums[:] = 0
+    sums[:, by_count] = total
+
+
+def gradients(
+    weights: Weights, inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, state: np.ndarray, grads: Weights | None = None, room: Room | None = None
+) -> tuple[Weights, np.ndarray, float]:
+    """Gradients of a window's negated log probability, set in ``grads`` if given, its last state, and the log probability."""
+    grads, room = grads or {name: np.empty(w.shape, np.float32) for name, w in weights.items()}, room or Room()
+    states, (given, kept) = run_states(weights, inputs, state, room)
+    (steps, lanes), hidden = inputs.shape, state.shape[1]
+    at = np.flatnonzero(used)
+    logs, back = score_codes(weights, room.rows("used", states[1:].reshape(-1, hidden), at), targets.ravel()[at], grads, room)
+    outer = room("outer", steps, lanes, hidden)
+    outer[:] = 0
+    outer.reshape(-1, hidden)[at] = back
+    keep, reset, new = given
     # How a step's gates and new value change its state; the new value also reaches the state before, through the reset.
-    to_new = (1 - keep) * (1 - new * new)
-    to_state = np.stack([(states[:-1] - new) * keep * (1 - keep), to_new * kept * reset * (1 - reset), to_new * reset], axis=2)
-    back_to_state = np.ascontiguousarray(weights["state"].T)
-    for step in range(len(inputs) - 1, -1, -1):
-        change = outer[step]
+    to_state, to_new, others = room("to_state", *given.shape), room("to_new", *new.shape), room("others", *new.shape)
+    np.multiply(new, new, out=to_new)
+    np.subtract(1, to_new, out=to_new)
+    np.subtract(1, keep, out=others)
+    to_new *= others
+    np.subtract(states[:-1], new, out=to_state[0])
+    to_state[0] *= keep
+    to_state[0] *= others
+    np.multiply(to_new, reset, out=to_state[2])
+    np.subtract(1, reset, out=others)
+    np.multiply(to_state[2], kept, out=to_state[1])
+    to_state[1] *= others
+    back_to_state = np.ascontiguousarray(weights["state"].transpose(0, 2, 1))
+    led, later = room("led", 3, lanes, hidden), np.zeros((lanes, hidden), np.float32)
+    for step in range(steps - 1, -1, -1):
+        change, changes = outer[step], to_state[:, step]
         change += later
-        to_state[step] *= change[:, None]
-        later = to_state[step].reshape(-1, 3 * hidden) @ back_to_state
-        later += change * keep[step]
-    grads["state"] = states[:-1].reshape(-1, hidden).T @ to_state.reshape(-1, 3 * hidden)
-    to_input = to_state
-    np.multiply(to_new, outer, out=to_input[:, :, 2])
-    order = np.argsort(inputs.astype(np.int16), axis=None, kind="stable")
-    codes = inputs.ravel()[order]
-    first = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-    grads["input"] = np.zeros_like(weights["input"])
-    grads["input"][codes[first]] = np.add.reduceat(to_input.reshape(-1, 3 * hidden)[order], first)
+        changes *= change
+        np.matmul(changes, back_to_state, out=led)
+        np.multiply(change, keep[step], out=later)
+        for part in led:
+            later += part
+    np.matmul(states[:-1].reshape(-1, hidden).T, to_state.reshape(3, -1, hidden), out=grads["state"])
+    np.multiply(to_new, outer, out=to_state[2])
+    _sum_by_code(to_state.reshape(3, -1, hidden), inputs.ravel(), grads["input"], room)
     return grads, states[-1], float(logs.sum(dtype=np.float64))
 
 
@@ -187,37 +261,56 @@ class Lanes:
             yield np.maximum(codes[:-1], 0), codes[1:], codes[1:] >= 0
 
 
+def _joined(weights: Weights) -> tuple[np.ndarray, Weights]:
+    """All weights in one new array, and each of them as a part of it."""
+    whole = np.concatenate([w.ravel() for w in weights.values()])
+    parts = np.split(whole, np.cumsum([w.size for w in weights.values()])[:-1])
+    return whole, {name: part.reshape(w.shape) for (name, w), part in zip(weights.items(), parts, strict=True)}
+
+
 def learn(weights: Weights, docs: Iterable[tuple[Any, np.ndarray]], start: int, width: int = 256, steps: int = 16, rate: float = 0.02) -> tuple[Weights, int]:
     """Adam over one pass of the documents' codes; returns the new weights and the number of codes."""
-    weights = {name: w.copy() for name, w in weights.items()}
-    mean = {name: np.zeros_like(w) for name, w in weights.items()}
-    square = {name: np.zeros_like(w) for name, w in weights.items()}
-    lanes = Lanes(docs, start, width, steps, weights["state"].shape[0])
-    seen = 0
+    values, weights = _joined(weights)
+    changes, grads = _joined(weights)
+    # Sums of the gradients and of their squares, in which older ones fade.
+    mean, square = np.zeros_like(values), np.zeros_like(values)
+    # A piece's arrays stay in the processor's cache from one line to the next.
+    pieces = [tuple(x[at : at + 16384] for x in (values, changes, mean, square)) for at in range(0, len(values), 16384)]
+    lanes = Lanes(docs, start, width, steps, weights["state"].shape[1])
+    seen, room = 0, Room()
     for update, (inputs, targets, used) in enumerate(lanes.windows(), 1):
-        grads, lanes.state, _ = gradients(weights, inputs, targets, used, lanes.state)
+        _, lanes.state, _ = gradients(weights, inputs, targets, used, lanes.state, grads, room)
         n = int(used.sum())
         seen += n
         # When few lanes are left, their long documents must not take over.
         full = n / (width * steps)
         scale = np.float32(rate * full * np.sqrt(1 - 0.99**update) / (1 - 0.9**update))
-        for name, grad in grads.items():
-            grad /= n
-            mean[name] += np.float32(0.1) * (grad - mean[name])
-            grad *= grad
-            square[name] += np.float32(0.01) * (grad - square[name])
-            weights[name] -= scale * mean[name] / (np.sqrt(square[name]) + np.float32(1e-6))
+        for value, change, first, second in pieces:
+            change *= np.float32(1 / n)
+            first *= np.float32(0.9)
+            first += change
+            change *= change
+            second *= np.float32(0.99)
+            second += change
+            # The mean is a tenth of its sum, the root of the mean square a tenth of its sum's root.
+            np.sqrt(second, out=change)
+            change += np.float32(1e-5)
+            np.divide(first, change, out=change)
+            change *= scale
+            value -= change
     return weights, seen
 
 
 def score_documents(weights: Weights, docs: Iterable[tuple[Any, np.ndarray]], start: int, width: int = 256, steps: int = 32) -> Iterator[tuple[Any, float]]:
     """Each document's key and the natural log probability of its codes, as the documents end."""
-    lanes = Lanes(docs, start, width, steps, weights["state"].shape[0])
+    lanes = Lanes(docs, start, width, steps, weights["state"].shape[1])
     totals: dict[int, float] = {}
+    room = Room()
     for inputs, targets, used in lanes.windows():
-        states, _ = run_states(weights, inputs, lanes.state)
+        states, _ = run_states(weights, inputs, lanes.state, room)
         logs = np.zeros(inputs.shape)
-        logs[used] = score_codes(weights, states[1:][used], targets[used])[0]
+        at = np.flatnonzero(used)
+        logs.ravel()[at] = score_codes(weights, room.rows("used", states[1:].reshape(-1, states.shape[2]), at), targets.ravel()[at], room=room)[0]
         lanes.state = states[-1]
         for doc, log in zip(lanes.open, logs.sum(0).tolist(), strict=True):
             total = totals.pop(id(doc), 0.0) + log

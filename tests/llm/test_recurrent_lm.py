@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rfmspark.llm import recurrent_lm
-from rfmspark.llm.recurrent_network import _squash, gradients, run_states, score_codes, score_documents, start_weights
+from rfmspark.llm.recurrent_network import Room, _squash, _sum_by_code, gradients, run_states, score_codes, score_documents, start_weights
 
 
 def test_words_of_part_of_an_array():
@@ -48,6 +49,31 @@ def test_gradients_match_differences():
             assert grad.ravel()[place] == pytest.approx((logs[1] - logs[0]) / 2e-2, rel=2e-2, abs=3e-3), name
 
 
+def test_sums_of_rows_by_code():
+    rng = np.random.default_rng(2)
+    for codes in (rng.integers(0, 9, 500) ** 2 // 9, np.full(300, 4), np.array([7])):
+        rows, sums, expected = rng.normal(size=(3, len(codes), 2)).astype(np.float32), np.full((3, 11, 2), 5, np.float32), np.zeros((3, 11, 2))
+        for k in range(3):
+            np.add.at(expected[k], codes, rows[k])
+        _sum_by_code(rows, codes, sums, Room())
+        assert sums == pytest.approx(expected, abs=1e-4)
+
+
+def test_later_windows_use_the_memory_of_the_first():
+    weights = start_weights(np.arange(1.0, 641), classes=24, class_size=24, hidden=32)
+    rng, room = np.random.default_rng(5), Room()
+    grads = {name: np.empty_like(w) for name, w in weights.items()}
+    peaks = []
+    for _ in range(2):
+        codes = rng.integers(0, 640, (17, 256))
+        tracemalloc.start()
+        gradients(weights, codes[:-1], codes[1:], np.ones((16, 256), bool), np.zeros((256, 32), np.float32), grads, room)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    # One array of a window's states alone takes half a megabyte, and there are over 20 times as many numbers in all.
+    assert peaks[1] < peaks[0] / 5
+
+
 def test_logistic_function_at_its_ends():
     with np.errstate(over="raise", invalid="raise"):
         assert _squash(np.array([-1e4, -2, 0, 2, 1e4], np.float32)) == pytest.approx([0, 1 / (1 + math.exp(2)), 0.5, 1 / (1 + math.exp(-2)), 1])
